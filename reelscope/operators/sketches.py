@@ -1,0 +1,95 @@
+"""Heavy hitters in one bounded-memory pass (Misra-Gries summaries).
+
+Spark has no built-in frequent-items aggregate that bounds memory, so this is
+the one operator written with Arrow batches: every task streams its rows
+through a Misra-Gries summary of at most ``capacity`` counters (each batch is
+counted with a vectorised ``value_counts`` and merged; when more than
+``capacity`` keys remain, the (capacity+1)-th largest count is subtracted from
+all and non-positive counters are dropped).  Summaries are mergeable: summing
+the per-task summaries by key with an ordinary Spark aggregation gives, for
+every key, an estimate that undercounts its true count by at most
+N / (capacity + 1), where N is the number of input rows.
+
+The NULL key is counted exactly in a counter of its own, so no key value is
+reserved.  Memory per task is bounded by ``capacity`` plus one Arrow batch.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY = "_key"
+_IS_NULL = "_is_null"
+
+
+def _summarise(capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        nulls = 0
+        for batch in batches:
+            is_null = batch[_IS_NULL].to_numpy(dtype=bool)
+            nulls += int(is_null.sum())
+            keys = batch[_KEY].to_numpy(dtype="int64")[~is_null]
+            if keys.size == 0:
+                continue
+            counts = pd.Series(keys).value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                values = counters.to_numpy()
+                cutoff = np.partition(values, len(values) - capacity - 1)[
+                    len(values) - capacity - 1
+                ]
+                counters = counters - cutoff
+                counters = counters[counters > 0]
+        out = pd.DataFrame(
+            {
+                _KEY: counters.index.to_numpy(dtype="int64"),
+                _IS_NULL: np.zeros(len(counters), dtype=bool),
+                "count": counters.to_numpy(dtype="int64"),
+            }
+        )
+        if nulls:
+            out = pd.concat(
+                [out, pd.DataFrame({_KEY: [0], _IS_NULL: [True], "count": [nulls]})],
+                ignore_index=True,
+            )
+        yield out
+
+    return summarise
+
+
+def frequent_items(
+    df: DataFrame, key: str, eps: float, name: str = "count", tasks: int | None = None
+) -> DataFrame:
+    """Estimated counts of the frequent values of an integral column ``key``.
+
+    Every value whose true count exceeds ``eps * N`` is present; each estimate
+    is at most ``eps * N`` below the true count (never above).  ``tasks``
+    caps the number of summaries (default: the cluster's default
+    parallelism) by coalescing input splits without a shuffle, so the merge
+    step handles at most ``tasks * ceil(1/eps)`` rows however many files the
+    input has.
+    """
+    capacity = math.ceil(1.0 / eps)
+    spark = df.sparkSession
+    tasks = tasks or spark.sparkContext.defaultParallelism
+    keyed = df.select(
+        F.coalesce(F.col(key).cast("bigint"), F.lit(0)).alias(_KEY),
+        F.col(key).isNull().alias(_IS_NULL),
+    )
+    if keyed.rdd.getNumPartitions() > tasks:
+        keyed = keyed.coalesce(tasks)
+    summaries = keyed.mapInPandas(
+        _summarise(capacity), schema=f"{_KEY} bigint, {_IS_NULL} boolean, count bigint"
+    )
+    merged = summaries.groupBy(_KEY, _IS_NULL).agg(F.sum("count").alias(name))
+    return merged.select(
+        F.when(~F.col(_IS_NULL), F.col(_KEY)).cast(df.schema[key].dataType).alias(key),
+        name,
+    )
