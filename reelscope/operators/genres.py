@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.labels import split_labels
+from reelscope.operators.stats import ROWS, SCORE_SUM, SCORES, rating_stats
 
 OCCURRENCES = "occurrences"
 
@@ -52,7 +53,12 @@ def genre_pair_counts(movies: DataFrame) -> DataFrame:
     labels with each other - never all pairs of its raw label occurrences, no
     matter how often an id or a label repeats.
     """
-    left = label_occurrences(movies)
+    return pair_counts_from_occurrences(label_occurrences(movies))
+
+
+def pair_counts_from_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Pair counts from (movieId, genre, occurrences) rows with non-null ids."""
+    left = occurrences
     right = left.select(
         "movieId",
         F.col("genre").alias("partner"),
@@ -88,9 +94,12 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     weighted by label occurrences.  The result equals joining every rating row
     to every label occurrence, without materialising that fan-out.
     """
-    from reelscope.operators.stats import ROWS, SCORE_SUM, SCORES, rating_stats
-
     per_film = rating_stats(ratings.where(F.col("movieId").isNotNull()), "movieId")
+    return genre_stats_from_film_stats(per_film, movies)
+
+
+def genre_stats_from_film_stats(per_film: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per-label statistics from per-film statistics (movieId, ratings, scores, score_sum)."""
     weight = F.col(OCCURRENCES)
     return (
         per_film.join(label_occurrences(movies), "movieId")

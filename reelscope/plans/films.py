@@ -31,6 +31,11 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def film_stats(ratings: DataFrame) -> DataFrame:
+    """Per movieId: rows, non-null scores and score sum (mergeable aggregates)."""
+    return rating_stats(ratings, "movieId")
+
+
 def qualified_film_means(
     movies: DataFrame, ratings: DataFrame, min_scores: int = 5000
 ) -> DataFrame:
@@ -39,7 +44,14 @@ def qualified_film_means(
     Ordered by mean descending, then movieId, then title: the whole ranking
     behind :func:`best_films`.
     """
-    kept = having_at_least(rating_stats(ratings, "movieId"), SCORES, min_scores)
+    return qualified_film_means_from_stats(movies, film_stats(ratings), min_scores)
+
+
+def qualified_film_means_from_stats(
+    movies: DataFrame, stats: DataFrame, min_scores: int = 5000
+) -> DataFrame:
+    """:func:`qualified_film_means` over per-film statistics (see :func:`film_stats`)."""
+    kept = having_at_least(stats, SCORES, min_scores)
     return (
         kept.join(movies.select("movieId", "title"), "movieId")
         .select(
@@ -52,8 +64,11 @@ def qualified_film_means(
     )
 
 
-def _ranked_films(movies, ratings, min_scores, k, descending):
-    means = qualified_film_means(movies, ratings, min_scores)
+def ranked_films_from_stats(
+    movies: DataFrame, stats: DataFrame, min_scores: int, k: int | None, descending: bool
+) -> DataFrame:
+    """Best (``descending``) or worst ``k`` qualifying films from per-film statistics."""
+    means = qualified_film_means_from_stats(movies, stats, min_scores)
     mean = F.col("average_score")
     first = mean.desc_nulls_last() if descending else mean.asc_nulls_first()
     return top_k(means, [first, F.col("movieId"), F.col("title")], k).select(
@@ -69,14 +84,14 @@ def best_films(
     The threshold counts non-null scores.  The catalogue join comes before the
     limit, so an id missing from the catalogue takes no place.
     """
-    return _ranked_films(movies, ratings, min_scores, k, descending=True)
+    return ranked_films_from_stats(movies, film_stats(ratings), min_scores, k, descending=True)
 
 
 def worst_films(
     movies: DataFrame, ratings: DataFrame, min_scores: int = 5000, k: int | None = 10
 ) -> DataFrame:
     """The ``k`` films with the lowest mean among those with enough scores."""
-    return _ranked_films(movies, ratings, min_scores, k, descending=False)
+    return ranked_films_from_stats(movies, film_stats(ratings), min_scores, k, descending=False)
 
 
 def most_rated_films(
@@ -91,6 +106,13 @@ def most_rated_films(
     back; an id listed twice returns two.
     """
     counts = count_by_key(ratings, "movieId", "times_rated")
+    return most_rated_films_from_counts(movies, counts, k)
+
+
+def most_rated_films_from_counts(
+    movies: DataFrame, counts: DataFrame, k: int | None = 10
+) -> DataFrame:
+    """:func:`most_rated_films` over per-film row counts (movieId, times_rated)."""
     taken = top_k(counts, [F.desc("times_rated"), F.asc_nulls_first("movieId")], k)
     return (
         taken.join(movies.select("movieId", "title"), "movieId")

@@ -37,7 +37,12 @@ def genre_combinations(movies: DataFrame, ratings: DataFrame | None = None) -> D
     partner in binary order; a label that only stands alone has no row.
     Ordered by genre.
     """
-    best = bridge.strongest_partner(bridge.genre_pair_counts(movies))
+    return genre_combinations_from_occurrences(bridge.label_occurrences(movies))
+
+
+def genre_combinations_from_occurrences(occurrences: DataFrame) -> DataFrame:
+    """:func:`genre_combinations` from (movieId, genre, occurrences) rows."""
+    best = bridge.strongest_partner(bridge.pair_counts_from_occurrences(occurrences))
     return best.select("times_related", "genre", "most_related_genre").orderBy("genre")
 
 
@@ -53,7 +58,11 @@ def genre_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     occurrence of its film.  Labels nobody rated are absent.  Ordered by mean
     descending with NULL last, then genre.
     """
-    stats = bridge.genre_rating_stats(ratings, movies)
+    return genre_ratings_from_stats(bridge.genre_rating_stats(ratings, movies))
+
+
+def genre_ratings_from_stats(stats: DataFrame) -> DataFrame:
+    """:func:`genre_ratings` from per-label statistics (genre, ratings, scores, score_sum)."""
     return stats.select(
         exact_mean(SCORE_SUM, SCORES).alias("average_rating"), "genre"
     ).orderBy(F.desc_nulls_last("average_rating"), "genre")

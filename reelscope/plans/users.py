@@ -44,11 +44,23 @@ def qualified_user_means(ratings: DataFrame, min_scores: int = 250) -> DataFrame
     ).orderBy(F.asc_nulls_first("average_rating"), F.asc_nulls_first("userId"))
 
 
+def user_stats(ratings: DataFrame) -> DataFrame:
+    """Per userId: rows, non-null scores and score sum (mergeable aggregates)."""
+    return rating_stats(ratings, "userId")
+
+
 def lowest_rating_users(
     ratings: DataFrame, min_scores: int = 250, k: int | None = 10
 ) -> DataFrame:
     """The ``k`` users with the lowest mean among those with enough scores."""
-    kept = having_at_least(rating_stats(ratings, "userId"), SCORES, min_scores)
+    return lowest_rating_users_from_stats(user_stats(ratings), min_scores, k)
+
+
+def lowest_rating_users_from_stats(
+    stats: DataFrame, min_scores: int = 250, k: int | None = 10
+) -> DataFrame:
+    """:func:`lowest_rating_users` over per-user statistics (see :func:`user_stats`)."""
+    kept = having_at_least(stats, SCORES, min_scores)
     means = kept.select(
         "userId",
         F.col(SCORES).alias("movies_rated"),
@@ -80,12 +92,26 @@ def user_genre_stats(
     label occurrences.  When the semi join shuffles by userId, the grouping by
     (userId, genre) reuses that partitioning.
     """
+    return weighted_genre_stats(ratings_of_active_users(ratings, min_rows), movies, "userId")
+
+
+def user_genre_means(
+    movies: DataFrame, ratings: DataFrame, min_rows: int = 250
+) -> DataFrame:
+    """The whole user-by-genre mean matrix of active users: userId, average_score, genre."""
+    return user_genre_stats(movies, ratings, min_rows).select(
+        "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
+    )
+
+
+def weighted_genre_stats(rows: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+    """Rows, scores and score sum per (keys, label), each rating weighted by
+    its film's label occurrences.  Works on a batch or a streaming ``rows``."""
     weight = F.col(OCCURRENCES)
     scored = F.col("rating").isNotNull()
     return (
-        ratings_of_active_users(ratings, min_rows)
-        .join(label_occurrences(movies), "movieId")
-        .groupBy("userId", "genre")
+        rows.join(label_occurrences(movies), "movieId")
+        .groupBy(*keys, "genre")
         .agg(
             F.sum(weight).alias(ROWS),
             F.sum(F.when(scored, weight).otherwise(F.lit(0))).alias(SCORES),
@@ -94,11 +120,13 @@ def user_genre_stats(
     )
 
 
-def user_genre_means(
-    movies: DataFrame, ratings: DataFrame, min_rows: int = 250
+def user_genre_means_from_stats(
+    user_genre: DataFrame, users: DataFrame, min_rows: int = 250
 ) -> DataFrame:
-    """The whole user-by-genre mean matrix of active users: userId, average_score, genre."""
-    return user_genre_stats(movies, ratings, min_rows).select(
+    """User-by-genre means from (userId, genre) statistics of all users and
+    per-user row counts; only users with ``min_rows`` rows are kept."""
+    active = having_at_least(users.where(F.col("userId").isNotNull()), ROWS, min_rows)
+    return user_genre.join(active.select("userId"), "userId", "left_semi").select(
         "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
     )
 
