@@ -71,13 +71,16 @@ def genre_ratings_from_stats(stats: DataFrame) -> DataFrame:
 def genre_user_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct non-null users who rated at least one film of each label.
 
+    Every label reached by a rating row has a row, with 0 when only ratings
+    without a user reach it.
+
     Distinct (movieId, label) pairs meet the ratings, so repeated labels and
     catalogue rows add nothing; the distinct count groups by (genre, userId)
     across the cluster before counting per label, so a label holding a third
     of all rows is still spread over many tasks.
     """
     labels = bridge.movie_genres(movies.where(F.col("movieId").isNotNull())).distinct()
-    raters = ratings.where(F.col("userId").isNotNull()).select("userId", "movieId")
+    raters = ratings.select("userId", "movieId")  # a label reached only by NULL users counts 0
     return (
         raters.join(labels, "movieId")
         .groupBy("genre")
