@@ -1,9 +1,8 @@
 """Command-line run: scan the movie and rating CSV files, evaluate the
 requested metrics in order and write their report.
 
-    spark-submit --master <cluster> -m reelscope \\
-        --movies <folder or glob> --ratings <folder or glob> \\
-        --output <folder> [--metrics 1,2,3,4,5,6]
+    python -m reelscope --movies <folder or glob> --ratings <folder or glob> \\
+        --output <folder> [--metrics 1,2,3,4,5,6] [--show]
 
 Every id is checked before anything is read.  The report lines are written
 under ``<output>/report`` (text) and ``<output>/lines`` (Parquet), each
