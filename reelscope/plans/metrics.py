@@ -118,9 +118,9 @@ def run_metrics(
 ) -> DataFrame:
     """Evaluate the requested metrics and return their report lines.
 
-    Writes under ``output``: ``results/<id>`` (one Parquet table per distinct
-    metric, with its order tag), ``lines`` (the report lines as Parquet) and
-    ``report`` (the lines as text).  Returns the written lines: position,
+    Writes under ``output``, which must not exist yet: ``results/<id>`` (one
+    Parquet table per distinct metric, with its order tag), ``lines`` (the
+    report lines as Parquet) and ``report`` (the lines as text).  Returns the written lines: position,
     metric, heading, line_no, line.
     """
     requested = resolve_metrics(ids, extra)
@@ -130,7 +130,7 @@ def run_metrics(
         if metric_id in written:
             continue
         path = os.path.join(output, "results", _safe_name(metric_id))
-        tag_order(metric.compute(movies, ratings)).write.mode("overwrite").parquet(path)
+        tag_order(metric.compute(movies, ratings)).write.parquet(path)
         written[metric_id] = path
     parts = [
         metric_lines(spark, spark.read.parquet(written[i]), position, i, metric.heading)
@@ -140,7 +140,7 @@ def run_metrics(
     for part in parts[1:]:
         lines = lines.unionByName(part)
     lines_path = os.path.join(output, "lines")
-    lines.write.mode("overwrite").parquet(lines_path)
+    lines.write.parquet(lines_path)
     written_lines = spark.read.parquet(lines_path)
     write_report_text(written_lines, os.path.join(output, "report"))
     return written_lines

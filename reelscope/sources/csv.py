@@ -48,5 +48,5 @@ def convert_csv(
     Returns the written table, read back, so later steps start from columnar
     files instead of re-parsing text.
     """
-    scan_csv(spark, path, schema, **options).write.mode("overwrite").parquet(output)
+    scan_csv(spark, path, schema, **options).write.parquet(output)
     return spark.read.parquet(output)

@@ -1,7 +1,8 @@
 """The report sink: report lines written as one text line each.
 
 Lines are sorted by (position, line_no) and written with Spark's text writer,
-so the output files, read in name order, give the report in order.
+so the output files, read in name order, give the report in order.  The
+target folder must not exist yet: nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -14,6 +15,5 @@ def write_report_text(lines: DataFrame, path: str) -> None:
     (
         lines.orderBy("position", "line_no")
         .select("line")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )

@@ -1,15 +1,20 @@
 """A keyed changelog table written by streaming aggregations.
 
 Each micro-batch of an ``update``-mode aggregation carries the new value of
-every key it changed.  The sink writes it to ``<path>/batch=<id>``; a batch
-replayed after a failure overwrites its own folder with the same rows, so the
-write is idempotent and the changelog exactly-once together with the
-streaming checkpoint.  The current table is, for every key, its row from the
-highest batch id.
+every key it changed.  The sink writes it to a new folder
+``<path>/batch=<id>/attempt=<uuid>``.  A batch replayed after a restart
+finds its committed attempt (``_SUCCESS``) and writes nothing; an attempt
+that died before committing is simply never read.  Nothing is overwritten or
+deleted, and together with the streaming checkpoint every row counts once.
+
+The current table takes, for every key, its row from the highest batch id,
+reading one committed attempt per batch.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +23,43 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+_COMMITTED = re.compile(rf"/{BATCH}=(\d+)/{ATTEMPT}=([0-9a-f]+)/_SUCCESS$")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    hadoop_path, fs = _fs(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def committed_attempts(spark: SparkSession, path: str, batch_id: str = "*") -> dict[int, str]:
+    """Batch id -> folder of one committed attempt (the smallest attempt id)."""
+    pattern, fs = _fs(spark, f"{path}/{BATCH}={batch_id}/{ATTEMPT}=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        marker = str(status.getPath().toString())
+        match = _COMMITTED.search(marker)
+        if match:
+            batch, folder = int(match.group(1)), marker.rsplit("/", 1)[0]
+            if batch not in found or folder < found[batch]:
+                found[batch] = folder
+    return found
+
+
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's changed rows, unless that batch is already committed."""
+    if committed_attempts(batch.sparkSession, path, str(batch_id)):
+        return  # replay of a batch that was already written
+    batch.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
 def start_changelog(
     aggregate: DataFrame,
     path: str,
@@ -35,15 +67,12 @@ def start_changelog(
     query_name: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation, writing changed keys per batch to ``path``."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    """Run a streaming aggregation, writing changed keys per batch under ``path``."""
 
     writer = (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, path))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -57,13 +86,14 @@ def current(
 ) -> DataFrame:
     """The latest row of every key in the changelog at ``path``.
 
-    Before the first batch is written, an empty table with ``schema``.
+    Before the first batch is committed, an empty table with ``schema``.
     """
-    if not path_exists(spark, path):
+    folders = [folder for _, folder in sorted(committed_attempts(spark, path).items())]
+    if not folders:
         if schema is None:
-            raise FileNotFoundError(f"no changelog at {path}")
+            raise FileNotFoundError(f"no committed changelog batch at {path}")
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])

@@ -107,3 +107,18 @@ def test_csv_ingest_loads_every_file_once_across_restarts(spark, tmp_path):
     got = ingest.ingested(spark, f"{run}/table", ingest.RATING_SCHEMA)
     assert got.count() == 30
     assert got.distinct().count() == 30
+
+
+def test_changelog_replays_write_once_and_skip_uncommitted_attempts(spark, tmp_path):
+    from reelscope.streaming.changelog import current, write_batch
+
+    path = str(tmp_path / "log")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    write_batch(first, 0, path)
+    write_batch(first, 0, path)  # replayed after a restart: nothing new
+    write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1, path)
+    # an attempt that died before committing leaves files without _SUCCESS
+    (tmp_path / "log" / "batch=2" / "attempt=0").mkdir(parents=True)
+    spark.createDataFrame([(1, 99)], "k int, v int").toPandas().to_parquet(
+        tmp_path / "log" / "batch=2" / "attempt=0" / "part-0.parquet")
+    assert multiset(current(spark, path, ["k"])) == [(1, 11), (2, 20)]
