@@ -58,3 +58,39 @@ def test_a_user_metric_runs_through_the_same_path(golden, tmp_path):
         f"5{FIELD_SEPARATOR}Echo (2012)",
     ]
     assert set(METRICS) == {"1", "2", "3", "4", "5", "6"}
+
+
+def _render(value):
+    return "null" if value is None else str(value)
+
+
+def test_every_line_renders_its_metric_row(golden, tmp_path):
+    movies, ratings = golden
+    lines = run_metrics(movies, ratings, str(tmp_path / "all")).orderBy("position", "line_no").collect()
+    for position, metric_id in enumerate(["1", "2", "3", "4", "5", "6"], start=1):
+        result = METRICS[metric_id].compute(movies, ratings)
+        expected = [FIELD_SEPARATOR.join(c.replace("_", " ") for c in result.columns)] + [
+            FIELD_SEPARATOR.join(_render(v) for v in row) for row in result.collect()
+        ]
+        got = [r.line for r in lines if r.position == position]
+        assert got == expected, metric_id
+        assert [r.line_no for r in lines if r.position == position] == list(range(1, len(got) + 1))
+
+
+def test_the_csv_run_equals_the_run_over_parsed_tables(spark, tmp_path):
+    from reelscope.plans.metrics import metrics_report
+    from tests import brute
+    from tests.conftest import make_movies, make_ratings
+    from tests.test_csv import MOVIE_LINES, RATING_LINES, as_rows, write_file
+
+    write_file(tmp_path / "m", "movies.csv", MOVIE_LINES)
+    write_file(tmp_path / "r", "ratings.csv", RATING_LINES)
+    ids = ["4", "1 ", "5", "6", "2", "3"]
+    got = metrics_report(spark, str(tmp_path / "m"), str(tmp_path / "r"), str(tmp_path / "o1"), ids)
+    movies = make_movies(spark, brute.parse_movies(as_rows("movies.csv", MOVIE_LINES)))
+    ratings = make_ratings(spark, [
+        (u, m, None if s is None else str(s), t)
+        for u, m, s, t in brute.parse_ratings(as_rows("ratings.csv", RATING_LINES))
+    ])
+    expected = run_metrics(movies, ratings, str(tmp_path / "o2"), ids)
+    assert rows(got.orderBy("position", "line_no")) == rows(expected.orderBy("position", "line_no"))
