@@ -10,6 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Settings for large runs, to pass to spark-submit or SparkSession.builder.
+# Shuffle partitions are an upper bound that adaptive execution coalesces to
+# about the advisory size; skewed join partitions (a film with a tenth of all
+# ratings) are split; broadcasts happen only below the measured threshold;
+# streaming state lives in RocksDB so large key spaces spill to disk.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def local_session(
     cores: int | str = "*",
