@@ -152,15 +152,16 @@ def metrics_report(
     ratings_path: str,
     output: str,
     ids: Iterable[str] = DEFAULT_IDS,
+    **options: str,
 ) -> DataFrame:
     """The whole run from CSV files: scan both, evaluate ``ids``, write the report.
 
-    Ids are checked before any file is read.
+    Ids are checked before any file is read; ``options`` go to both CSV scans.
     """
     ids = list(ids)
     resolve_metrics(ids)
-    movies = scan_movies(spark, movies_path)
-    ratings = scan_ratings(spark, ratings_path)
+    movies = scan_movies(spark, movies_path, **options)
+    ratings = scan_ratings(spark, ratings_path, **options)
     return run_metrics(movies, ratings, output, ids)
 
 
