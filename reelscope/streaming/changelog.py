@@ -8,7 +8,11 @@ that died before committing is simply never read.  Nothing is overwritten or
 deleted, and together with the streaming checkpoint every row counts once.
 
 The current table takes, for every key, its row from the highest batch id,
-reading one committed attempt per batch.
+reading one committed attempt per batch.  Every ``compact_every`` batches
+the sink also writes a snapshot of the current table to
+``<path>/snapshot=<last batch id>/attempt=<uuid>``; readers then start from
+the newest committed snapshot and only the batches after it, so reading
+costs the size of the state plus recent changes, not the whole history.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH = "batch"
+SNAPSHOT = "snapshot"
 ATTEMPT = "attempt"
-_COMMITTED = re.compile(rf"/{BATCH}=(\d+)/{ATTEMPT}=([0-9a-f]+)/_SUCCESS$")
+_COMMITTED = re.compile(rf"/(?:{BATCH}|{SNAPSHOT})=(\d+)/{ATTEMPT}=([0-9a-f]+)/_SUCCESS$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,9 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def committed_attempts(spark: SparkSession, path: str, batch_id: str = "*") -> dict[int, str]:
-    """Batch id -> folder of one committed attempt (the smallest attempt id)."""
-    pattern, fs = _fs(spark, f"{path}/{BATCH}={batch_id}/{ATTEMPT}=*/_SUCCESS")
+def committed_attempts(
+    spark: SparkSession, path: str, batch_id: str = "*", kind: str = BATCH
+) -> dict[int, str]:
+    """Batch (or snapshot) id -> folder of one committed attempt (the smallest attempt id)."""
+    pattern, fs = _fs(spark, f"{path}/{kind}={batch_id}/{ATTEMPT}=*/_SUCCESS")
     found: dict[int, str] = {}
     for status in fs.globStatus(pattern) or []:
         marker = str(status.getPath().toString())
@@ -53,26 +60,54 @@ def committed_attempts(spark: SparkSession, path: str, batch_id: str = "*") -> d
     return found
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's changed rows, unless that batch is already committed."""
-    if committed_attempts(batch.sparkSession, path, str(batch_id)):
-        return  # replay of a batch that was already written
-    batch.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+def write_batch(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    keys: Sequence[str] = (),
+    compact_every: int | None = None,
+) -> None:
+    """Write one micro-batch's changed rows, unless that batch is already committed.
+
+    With ``compact_every``, every that many batches a snapshot of the current
+    table is written as well.
+    """
+    if not committed_attempts(batch.sparkSession, path, str(batch_id)):
+        batch.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(batch.sparkSession, path, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the current table as a snapshot up to the last committed batch."""
+    batches = committed_attempts(spark, path)
+    if not batches:
+        return
+    last = max(batches)
+    if committed_attempts(spark, path, str(last), SNAPSHOT):
+        return
+    table = current(spark, path, keys)
+    table.write.parquet(f"{path}/{SNAPSHOT}={last}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
 def start_changelog(
     aggregate: DataFrame,
+    keys: Sequence[str],
     path: str,
     checkpoint: str,
     query_name: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
-    """Run a streaming aggregation, writing changed keys per batch under ``path``."""
-
+    """Run a streaming aggregation grouped by ``keys``, writing changed keys
+    per batch under ``path`` and a snapshot every ``compact_every`` batches."""
+    keys = list(keys)
     writer = (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, path))
+        .foreachBatch(
+            lambda batch, batch_id: write_batch(batch, batch_id, path, keys, compact_every)
+        )
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -88,12 +123,24 @@ def current(
 
     Before the first batch is committed, an empty table with ``schema``.
     """
-    folders = [folder for _, folder in sorted(committed_attempts(spark, path).items())]
-    if not folders:
+    snapshots = committed_attempts(spark, path, kind=SNAPSHOT)
+    base_id = max(snapshots) if snapshots else -1
+    folders = [f for b, f in sorted(committed_attempts(spark, path).items()) if b > base_id]
+    parts = []
+    if folders:
+        log = spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
+        parts.append(log.withColumn(BATCH, F.col(BATCH).cast("bigint")))
+    if snapshots:
+        base = spark.read.parquet(snapshots[base_id])
+        parts.append(base.withColumn(BATCH, F.lit(base_id).cast("bigint")))
+    if not parts:
         if schema is None:
             raise FileNotFoundError(f"no committed changelog batch at {path}")
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+

@@ -79,7 +79,7 @@ def start_rating_stats(
     ratings: DataFrame, key: str, path: str, checkpoint: str, **options
 ) -> StreamingQuery:
     """Keep rows, scores and score sum per ``key`` (NULL one group) current."""
-    return start_changelog(rating_stats(ratings, key), path, checkpoint, **options)
+    return start_changelog(rating_stats(ratings, key), [key], path, checkpoint, **options)
 
 
 def current_rating_stats(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -131,7 +131,9 @@ def start_genre_stats(
     Each arriving rating joins the static, collapsed label list of its film
     and counts once per label occurrence.
     """
-    return start_changelog(weighted_genre_stats(ratings, movies), path, checkpoint, **options)
+    return start_changelog(
+        weighted_genre_stats(ratings, movies), ["genre"], path, checkpoint, **options
+    )
 
 
 def current_genre_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -149,7 +151,8 @@ def start_user_genre_stats(
     """
     rows = ratings.where(F.col("userId").isNotNull())
     return start_changelog(
-        weighted_genre_stats(rows, movies, "userId"), path, checkpoint, **options
+        weighted_genre_stats(rows, movies, "userId"), ["userId", "genre"], path, checkpoint,
+        **options,
     )
 
 
@@ -178,7 +181,7 @@ def start_label_occurrences(
         .groupBy("movieId", "genre")
         .agg(F.count(F.lit(1)).alias(OCCURRENCES))
     )
-    return start_changelog(occurrences, path, checkpoint, **options)
+    return start_changelog(occurrences, ["movieId", "genre"], path, checkpoint, **options)
 
 
 def current_genre_combinations(spark: SparkSession, path: str) -> DataFrame:

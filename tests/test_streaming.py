@@ -122,3 +122,30 @@ def test_changelog_replays_write_once_and_skip_uncommitted_attempts(spark, tmp_p
     spark.createDataFrame([(1, 99)], "k int, v int").toPandas().to_parquet(
         tmp_path / "log" / "batch=2" / "attempt=0" / "part-0.parquet")
     assert multiset(current(spark, path, ["k"])) == [(1, 11), (2, 20)]
+
+
+def test_snapshots_bound_what_readers_scan_and_keep_the_result(spark, tmp_path):
+    from reelscope.streaming.changelog import committed_attempts, current, write_batch
+
+    path = str(tmp_path / "log")
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (None, 5)], [(1, 12)]]
+    for batch_id, data in enumerate(batches):
+        write_batch(spark.createDataFrame(data, "k int, v int"), batch_id, path, ["k"], compact_every=2)
+    write_batch(spark.createDataFrame(batches[4], "k int, v int"), 4, path, ["k"], compact_every=2)
+    assert sorted(committed_attempts(spark, path, kind="snapshot")) == [1, 3]
+    assert multiset(current(spark, path, ["k"])) == multiset([(1, 12), (2, 21), (3, 30), (None, 5)])
+
+
+def test_rating_stream_with_frequent_snapshots(spark, data_dir, tmp_path):
+    folder = table_dirs(data_dir, ("sf0.001",))[0]
+    ratings = load_ratings(spark, folder)
+    files = _chunks(spark, ratings, str(tmp_path / "staged"), 5)
+    incoming, run = str(tmp_path / "in"), str(tmp_path)
+
+    def start():
+        source = stats.parquet_stream(spark, incoming, ratings.schema)
+        return stats.start_rating_stats(source, "userId", f"{run}/users", f"{run}/ckpt", compact_every=2)
+
+    _feed(files, incoming, [start], restart_after=3)
+    assert multiset(stats.current_stats_with_mean(spark, f"{run}/users", "userId")) == multiset(
+        users.user_rating_stats(ratings))
