@@ -64,11 +64,6 @@ def ratings_of_active_users(ratings: DataFrame, min_rows: int) -> DataFrame:
     return ratings.join(active_users(ratings, min_rows), "userId", "left_semi")
 
 
-def ordered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Total order on the given sort keys."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows in ``order``; the whole ordered result when ``k`` is None.
 
