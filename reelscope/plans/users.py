@@ -92,7 +92,9 @@ def user_genre_stats(
     label occurrences.  When the semi join shuffles by userId, the grouping by
     (userId, genre) reuses that partitioning.
     """
-    return weighted_genre_stats(ratings_of_active_users(ratings, min_rows), movies, "userId")
+    return weighted_genre_stats(
+        ratings_of_active_users(ratings, min_rows), label_occurrences(movies), "userId"
+    )
 
 
 def user_genre_means(
@@ -104,13 +106,15 @@ def user_genre_means(
     )
 
 
-def weighted_genre_stats(rows: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+def weighted_genre_stats(rows: DataFrame, occurrences: DataFrame, *keys: str) -> DataFrame:
     """Rows, scores and score sum per (keys, label), each rating weighted by
-    its film's label occurrences.  Works on a batch or a streaming ``rows``."""
+    its film's label occurrences (``occurrences``: movieId, genre,
+    occurrences, see :func:`reelscope.operators.genres.label_occurrences`).
+    Works on a batch or a streaming ``rows``."""
     weight = F.col(OCCURRENCES)
     scored = F.col("rating").isNotNull()
     return (
-        rows.join(label_occurrences(movies), "movieId")
+        rows.join(occurrences, "movieId")
         .groupBy(*keys, "genre")
         .agg(
             F.sum(weight).alias(ROWS),

@@ -21,7 +21,11 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from reelscope.functions.labels import split_labels
 from reelscope.functions.means import exact_mean
-from reelscope.operators.genres import OCCURRENCES
+from reelscope.operators.genres import (
+    OCCURRENCES,
+    genre_stats_from_film_stats,
+    label_occurrences,
+)
 from reelscope.operators.stats import ROWS, SCORE_SUM, SCORES, rating_stats
 from reelscope.plans.films import most_rated_films_from_counts, ranked_films_from_stats
 from reelscope.plans.genres import genre_combinations_from_occurrences, genre_ratings_from_stats
@@ -120,38 +124,43 @@ def current_lowest_rating_users(
     )
 
 
-# --- genre statistics (stream-static join with the catalogue) ------------
+# --- genre statistics ----------------------------------------------------
 
 
-def start_genre_stats(
-    ratings: DataFrame, movies: DataFrame, path: str, checkpoint: str, **options
-) -> StreamingQuery:
-    """Keep per-label rows, scores and score sum current.
+def current_genre_ratings(spark: SparkSession, film_stats_path: str, movies: DataFrame) -> DataFrame:
+    """Mean score of every label, from the per-film statistics at ``film_stats_path``.
 
-    Each arriving rating joins the static, collapsed label list of its film
-    and counts once per label occurrence.
+    The per-film state (see :func:`start_rating_stats` with key movieId) is
+    joined to the catalogue's labels when the result is read, so the stream
+    itself never joins the catalogue.
     """
-    return start_changelog(
-        weighted_genre_stats(ratings, movies), ["genre"], path, checkpoint, **options
-    )
+    stats = current_rating_stats(spark, film_stats_path, "movieId")
+    return genre_ratings_from_stats(genre_stats_from_film_stats(stats, movies))
+
 
+def write_label_occurrences(movies: DataFrame, path: str) -> DataFrame:
+    """Write the catalogue's (movieId, genre, occurrences) table once and return it.
 
-def current_genre_ratings(spark: SparkSession, path: str) -> DataFrame:
-    stats = current(spark, path, ["genre"], _stats_schema([StructField("genre", StringType())]))
-    return genre_ratings_from_stats(stats)
+    A stream joining ratings to labels reads this table in every micro-batch
+    instead of re-deriving it from the whole catalogue.
+    """
+    label_occurrences(movies).write.parquet(path)
+    return movies.sparkSession.read.parquet(path)
 
 
 def start_user_genre_stats(
-    ratings: DataFrame, movies: DataFrame, path: str, checkpoint: str, **options
+    ratings: DataFrame, occurrences: DataFrame, path: str, checkpoint: str, **options
 ) -> StreamingQuery:
     """Keep (userId, label) statistics of every user current.
 
-    Activity is decided when the result is read, so a user who reaches the
-    threshold later is shown with all earlier rows.
+    Each arriving rating joins its film's labels in ``occurrences`` (see
+    :func:`write_label_occurrences`).  Activity is decided when the result is
+    read, so a user who reaches the threshold later is shown with all
+    earlier rows.
     """
     rows = ratings.where(F.col("userId").isNotNull())
     return start_changelog(
-        weighted_genre_stats(rows, movies, "userId"), ["userId", "genre"], path, checkpoint,
+        weighted_genre_stats(rows, occurrences, "userId"), ["userId", "genre"], path, checkpoint,
         **options,
     )
 

@@ -50,11 +50,11 @@ def test_rating_streams_equal_the_batch_results(spark, data_dir, tmp_path):
         return stats.parquet_stream(spark, incoming, ratings.schema)
 
     run = str(tmp_path)
+    occurrences = stats.write_label_occurrences(movies, f"{run}/labels")
     starters = [
         lambda: stats.start_rating_stats(source(), "movieId", f"{run}/films", f"{run}/c1"),
         lambda: stats.start_rating_stats(source(), "userId", f"{run}/users", f"{run}/c2"),
-        lambda: stats.start_genre_stats(source(), movies, f"{run}/genres", f"{run}/c3"),
-        lambda: stats.start_user_genre_stats(source(), movies, f"{run}/ug", f"{run}/c4"),
+        lambda: stats.start_user_genre_stats(source(), occurrences, f"{run}/ug", f"{run}/c4"),
     ]
     _feed(files, incoming, starters, restart_after=2)
     assert multiset(stats.current_stats_with_mean(spark, f"{run}/films", "movieId")) == multiset(
@@ -67,7 +67,7 @@ def test_rating_streams_equal_the_batch_results(spark, data_dir, tmp_path):
         films.most_rated_films(movies, ratings))
     assert rows(stats.current_lowest_rating_users(spark, f"{run}/users")) == rows(
         users.lowest_rating_users(ratings))
-    assert rows(stats.current_genre_ratings(spark, f"{run}/genres")) == rows(
+    assert rows(stats.current_genre_ratings(spark, f"{run}/films", movies)) == rows(
         genres.genre_ratings(movies, ratings))
     assert multiset(stats.current_user_genre_means(spark, f"{run}/ug", f"{run}/users")) == multiset(
         users.user_genre_means(movies, ratings))
