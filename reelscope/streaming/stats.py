@@ -53,6 +53,19 @@ MOVIE_TABLE_SCHEMA = StructType(
 )
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session on the same cluster whose streams keep state in ``state_partitions`` parts.
+
+    A stream's state is split into ``spark.sql.shuffle.partitions`` parts when
+    it first starts and keeps that split for good; sizing it for the key
+    space, apart from the batch jobs' setting, keeps small states cheap and
+    large ones spread out.  The caller's session is left unchanged.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1
 ) -> DataFrame:

@@ -149,3 +149,11 @@ def test_rating_stream_with_frequent_snapshots(spark, data_dir, tmp_path):
     _feed(files, incoming, [start], restart_after=3)
     assert multiset(stats.current_stats_with_mean(spark, f"{run}/users", "userId")) == multiset(
         users.user_rating_stats(ratings))
+
+
+def test_stream_session_sizes_state_without_touching_the_callers_session(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = stats.stream_session(spark, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert session.sparkContext is spark.sparkContext
