@@ -10,6 +10,8 @@ This is a DataFrame form of ``zipWithIndex``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,28 +29,41 @@ def tag_order(df: DataFrame, name: str = ORDER) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def number_rows(df: DataFrame, name: str, start: int = 1, order: str = ORDER) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following the ``order`` tag."""
+def number_rows(
+    df: DataFrame,
+    name: str,
+    start: int = 1,
+    order: str = ORDER,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following the ``order`` tag.
+
+    With ``within``, numbering restarts for every value of those columns
+    (each group must carry its own order tags, e.g. one tagged table each).
+    """
+    within = list(within)
     part = F.shiftright(F.col(order), _PARTITION_SHIFT)
     offsets = (
-        df.groupBy(part.alias("_part"))
+        df.groupBy(*within, part.alias("_part"))
         .agg(F.count(F.lit(1)).alias("_rows"))
         .withColumn(
             "_offset",
             F.coalesce(
                 F.sum("_rows").over(
-                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+                    Window.partitionBy(*within)
+                    .orderBy("_part")
+                    .rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .select("_part", "_offset")
+        .drop("_rows")
     )
-    # one row per input partition: bounded by the partition count, not the data
+    # one row per (group, input partition): bounded by the partition count, not the data
     position = F.col(order) - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
     return (
         df.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
+        .join(F.broadcast(offsets), [*within, "_part"])
         .withColumn(name, (F.col("_offset") + position + F.lit(start)).cast("int"))
         .drop("_part", "_offset")
     )

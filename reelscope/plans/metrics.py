@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,35 +29,109 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from reelscope.functions.report import header_line, row_line
 from reelscope.operators.ordering import ORDER, number_rows, tag_order
-from reelscope.plans.films import best_films, most_rated_films
-from reelscope.plans.genres import genre_combinations, genre_ratings
-from reelscope.plans.users import lowest_rating_users, user_genre_ratings
+from reelscope.operators.genres import genre_stats_from_film_stats
+from reelscope.operators.stats import ROWS, rating_stats, top_k
+from reelscope.plans.films import (
+    best_films,
+    most_rated_films,
+    most_rated_films_from_counts,
+    ranked_films_from_stats,
+)
+from reelscope.plans.genres import (
+    genre_combinations,
+    genre_ratings,
+    genre_ratings_from_stats,
+)
+from reelscope.plans.users import (
+    active_from_stats,
+    lowest_rating_users,
+    lowest_rating_users_from_stats,
+    user_genre_means_of,
+    user_genre_ratings,
+)
 from reelscope.sources.csv import scan_movies, scan_ratings
 from reelscope.sources.report import write_report_text
 
 MetricFunction = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class RunInputs:
+    """The tables of one run, with statistics several metrics share.
+
+    Per-film and per-user statistics (rows, scores, score sum) are computed
+    at most once per run and written under ``folder``, so the metrics that
+    need them read a small table instead of each scanning the rating table
+    again, and a lost executor never recomputes them.
+    """
+
+    def __init__(self, movies: DataFrame, ratings: DataFrame, folder: str):
+        self.movies = movies
+        self.ratings = ratings
+        self.folder = folder
+
+    def _written(self, name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.folder, name)
+        df.write.parquet(path)
+        return self.movies.sparkSession.read.parquet(path)
+
+    @cached_property
+    def film_stats(self) -> DataFrame:
+        return self._written("film_stats", rating_stats(self.ratings, "movieId"))
+
+    @cached_property
+    def user_stats(self) -> DataFrame:
+        return self._written("user_stats", rating_stats(self.ratings, "userId"))
+
+
 @dataclass(frozen=True)
 class Metric:
     """A table-level metric: a heading and a function of (movies, ratings).
 
-    The function returns its result in report order (sorted, possibly limited).
+    The function returns its result in report order (sorted, possibly
+    limited).  ``shared``, when given, computes the same result from a
+    :class:`RunInputs`, reusing statistics other metrics of the run need too.
     """
 
     heading: str
     compute: MetricFunction
+    shared: Callable[[RunInputs], DataFrame] | None = None
+
+
+def _user_genre_ratings(run: RunInputs) -> DataFrame:
+    means = user_genre_means_of(run.movies, run.ratings, active_from_stats(run.user_stats))
+    return top_k(means, [F.col("userId"), F.col("genre")], 20)
 
 
 METRICS: dict[str, Metric] = {
-    "1": Metric("Best films by overall rating", lambda m, r: best_films(m, r)),
-    "2": Metric("Most rated films", lambda m, r: most_rated_films(m, r)),
+    "1": Metric(
+        "Best films by overall rating",
+        lambda m, r: best_films(m, r),
+        lambda run: ranked_films_from_stats(run.movies, run.film_stats, 5000, 10, True),
+    ),
+    "2": Metric(
+        "Most rated films",
+        lambda m, r: most_rated_films(m, r),
+        lambda run: most_rated_films_from_counts(
+            run.movies, run.film_stats.select("movieId", F.col(ROWS).alias("times_rated"))
+        ),
+    ),
     "3": Metric(
         "Global ratings given by each user per category",
         lambda m, r: user_genre_ratings(m, r),
+        _user_genre_ratings,
+    ),
+    "4": Metric(
+        "Users giving the lowest ratings",
+        lambda m, r: lowest_rating_users(r),
+        lambda run: lowest_rating_users_from_stats(run.user_stats),
+    ),
+    "5": Metric(
+        "Genres by average rating",
+        lambda m, r: genre_ratings(m, r),
+        lambda run: genre_ratings_from_stats(
+            genre_stats_from_film_stats(run.film_stats, run.movies)
+        ),
     ),
-    "4": Metric("Users giving the lowest ratings", lambda m, r: lowest_rating_users(r)),
-    "5": Metric("Genres by average rating", lambda m, r: genre_ratings(m, r)),
     "6": Metric("Genres combinations", lambda m, r: genre_combinations(m, r)),
 }
 
@@ -91,22 +166,16 @@ def resolve_metrics(
     return [(i, known[i]) for i in trimmed]
 
 
-def metric_lines(
-    spark: SparkSession, result: DataFrame, position: int, metric: str, heading: str
-) -> DataFrame:
-    """Report lines of one written result (carrying its order tag)."""
+def rendered_rows(result: DataFrame, position: int, metric: str, heading: str) -> DataFrame:
+    """One unnumbered report line per row of a written result (with its order tag)."""
     columns = [c for c in result.columns if c != ORDER]
-    header = spark.createDataFrame(
-        [(position, metric, heading, 1, header_line(columns))], REPORT_SCHEMA
-    )
-    rows = number_rows(result, "line_no", start=2).select(
+    return result.select(
         F.lit(position).cast("int").alias("position"),
         F.lit(metric).alias("metric"),
         F.lit(heading).alias("heading"),
-        "line_no",
         row_line(result, columns).alias("line"),
+        ORDER,
     )
-    return header.unionByName(rows)
 
 
 def run_metrics(
@@ -118,27 +187,36 @@ def run_metrics(
 ) -> DataFrame:
     """Evaluate the requested metrics and return their report lines.
 
-    Writes under ``output``, which must not exist yet: ``results/<id>`` (one
-    Parquet table per distinct metric, with its order tag), ``lines`` (the
-    report lines as Parquet) and ``report`` (the lines as text).  Returns the written lines: position,
+    Writes under ``output``, which must not exist yet: ``shared`` (per-film
+    and per-user statistics, when a requested metric needs them),
+    ``results/<id>`` (one Parquet table per distinct metric, with its order
+    tag), ``lines`` (the report lines as Parquet) and ``report`` (the lines
+    as text).  Returns the written lines: position,
     metric, heading, line_no, line.
     """
     requested = resolve_metrics(ids, extra)
     spark = movies.sparkSession
+    run = RunInputs(movies, ratings, os.path.join(output, "shared"))
     written: dict[str, str] = {}
     for metric_id, metric in requested:
         if metric_id in written:
             continue
         path = os.path.join(output, "results", _safe_name(metric_id))
-        tag_order(metric.compute(movies, ratings)).write.parquet(path)
+        result = metric.shared(run) if metric.shared else metric.compute(movies, ratings)
+        tag_order(result).write.parquet(path)
         written[metric_id] = path
-    parts = [
-        metric_lines(spark, spark.read.parquet(written[i]), position, i, metric.heading)
-        for position, (i, metric) in enumerate(requested, start=1)
-    ]
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
+    headers = []
+    rendered = None
+    for position, (metric_id, metric) in enumerate(requested, start=1):
+        result = spark.read.parquet(written[metric_id])
+        columns = [c for c in result.columns if c != ORDER]
+        headers.append((position, metric_id, metric.heading, 1, header_line(columns)))
+        part = rendered_rows(result, position, metric_id, metric.heading)
+        rendered = part if rendered is None else rendered.unionByName(part)
+    numbered = number_rows(rendered, "line_no", start=2, within=["position"]).select(
+        "position", "metric", "heading", "line_no", "line"
+    )
+    lines = spark.createDataFrame(headers, REPORT_SCHEMA).unionByName(numbered)
     lines_path = os.path.join(output, "lines")
     lines.write.parquet(lines_path)
     written_lines = spark.read.parquet(lines_path)

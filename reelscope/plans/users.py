@@ -82,6 +82,19 @@ def active_user_ratings(ratings: DataFrame, min_rows: int = 250) -> DataFrame:
     return ratings_of_active_users(ratings, min_rows)
 
 
+def user_genre_means_of(movies: DataFrame, ratings: DataFrame, active: DataFrame) -> DataFrame:
+    """User-by-genre means of the users in ``active`` (one userId per row)."""
+    rows = ratings.join(active.select("userId"), "userId", "left_semi")
+    return weighted_genre_stats(rows, label_occurrences(movies), "userId").select(
+        "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
+    )
+
+
+def active_from_stats(stats: DataFrame, min_rows: int = 250) -> DataFrame:
+    """Non-null userIds with at least ``min_rows`` rows, from per-user statistics."""
+    return having_at_least(stats.where(F.col("userId").isNotNull()), ROWS, min_rows).select("userId")
+
+
 def user_genre_stats(
     movies: DataFrame, ratings: DataFrame, min_rows: int = 250
 ) -> DataFrame:

@@ -94,3 +94,28 @@ def test_the_csv_run_equals_the_run_over_parsed_tables(spark, tmp_path):
     ])
     expected = run_metrics(movies, ratings, str(tmp_path / "o2"), ids)
     assert rows(got.orderBy("position", "line_no")) == rows(expected.orderBy("position", "line_no"))
+
+
+def test_shared_statistics_give_the_same_results(golden, tmp_path):
+    from reelscope.plans.metrics import RunInputs
+
+    movies, ratings = golden
+    run = RunInputs(movies, ratings, str(tmp_path / "shared"))
+    for metric_id, metric in METRICS.items():
+        if metric.shared:
+            assert rows(metric.shared(run)) == rows(metric.compute(movies, ratings)), metric_id
+
+
+def test_shared_statistics_on_tables_that_reach_the_thresholds(spark, data_dir, tmp_path):
+    from reelscope.plans.metrics import RunInputs
+    from reelscope.sources.tables import load_movies, load_ratings
+    from tests.conftest import table_dirs
+
+    folder = table_dirs(data_dir, ("sf0.01",))[0]
+    movies, ratings = load_movies(spark, folder), load_ratings(spark, folder)
+    run = RunInputs(movies, ratings, str(tmp_path / "shared"))
+    for metric_id, metric in METRICS.items():
+        got = rows(metric.shared(run)) if metric.shared else None
+        if got is not None:
+            assert got == rows(metric.compute(movies, ratings)), metric_id
+            assert got, metric_id
