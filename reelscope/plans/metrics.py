@@ -19,9 +19,10 @@ same path when passed in ``extra``.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,19 +69,25 @@ class RunInputs:
         self.movies = movies
         self.ratings = ratings
         self.folder = folder
-
-    def _written(self, name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(self.folder, name)
-        df.write.parquet(path)
-        return self.movies.sparkSession.read.parquet(path)
-
-    @cached_property
+        self._tables: dict[str, DataFrame] = {}
+        self._locks = {"film_stats": threading.Lock(), "user_stats": threading.Lock()}
+
+    def _written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        # metrics may run in parallel threads: the first one computes, the rest wait
+        with self._locks[name]:
+            if name not in self._tables:
+                path = os.path.join(self.folder, name)
+                build().write.parquet(path)
+                self._tables[name] = self.movies.sparkSession.read.parquet(path)
+            return self._tables[name]
+
+    @property
     def film_stats(self) -> DataFrame:
-        return self._written("film_stats", rating_stats(self.ratings, "movieId"))
+        return self._written("film_stats", lambda: rating_stats(self.ratings, "movieId"))
 
-    @cached_property
+    @property
     def user_stats(self) -> DataFrame:
-        return self._written("user_stats", rating_stats(self.ratings, "userId"))
+        return self._written("user_stats", lambda: rating_stats(self.ratings, "userId"))
 
 
 @dataclass(frozen=True)
@@ -184,9 +191,14 @@ def run_metrics(
     output: str,
     ids: Iterable[str] = DEFAULT_IDS,
     extra: Mapping[str, Metric | MetricFunction] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Evaluate the requested metrics and return their report lines.
 
+    Distinct metrics are independent Spark jobs; up to ``parallel`` of them
+    are submitted at once, so small final stages of one overlap with the
+    scans of another.
+
     Writes under ``output``, which must not exist yet: ``shared`` (per-film
     and per-user statistics, when a requested metric needs them),
     ``results/<id>`` (one Parquet table per distinct metric, with its order
@@ -197,14 +209,17 @@ def run_metrics(
     requested = resolve_metrics(ids, extra)
     spark = movies.sparkSession
     run = RunInputs(movies, ratings, os.path.join(output, "shared"))
-    written: dict[str, str] = {}
-    for metric_id, metric in requested:
-        if metric_id in written:
-            continue
-        path = os.path.join(output, "results", _safe_name(metric_id))
+    distinct = dict(requested)
+    written = {i: os.path.join(output, "results", _safe_name(i)) for i in distinct}
+
+    def evaluate(metric_id: str) -> None:
+        metric = distinct[metric_id]
         result = metric.shared(run) if metric.shared else metric.compute(movies, ratings)
-        tag_order(result).write.parquet(path)
-        written[metric_id] = path
+        tag_order(result).write.parquet(written[metric_id])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(distinct)))) as pool:
+        for done in [pool.submit(evaluate, i) for i in distinct]:
+            done.result()
     headers = []
     rendered = None
     for position, (metric_id, metric) in enumerate(requested, start=1):
