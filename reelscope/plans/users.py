@@ -17,6 +17,7 @@ from reelscope.operators.stats import (
     SCORE_SUM,
     SCORES,
     having_at_least,
+    active_users,
     rating_stats,
     ratings_of_active_users,
     top_k,
@@ -82,41 +83,10 @@ def active_user_ratings(ratings: DataFrame, min_rows: int = 250) -> DataFrame:
     return ratings_of_active_users(ratings, min_rows)
 
 
-def user_genre_means_of(movies: DataFrame, ratings: DataFrame, active: DataFrame) -> DataFrame:
-    """User-by-genre means of the users in ``active`` (one userId per row)."""
-    rows = ratings.join(active.select("userId"), "userId", "left_semi")
-    return weighted_genre_stats(rows, label_occurrences(movies), "userId").select(
-        "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
-    )
-
-
 def active_from_stats(stats: DataFrame, min_rows: int = 250) -> DataFrame:
     """Non-null userIds with at least ``min_rows`` rows, from per-user statistics."""
-    return having_at_least(stats.where(F.col("userId").isNotNull()), ROWS, min_rows).select("userId")
-
-
-def user_genre_stats(
-    movies: DataFrame, ratings: DataFrame, min_rows: int = 250
-) -> DataFrame:
-    """Rows, scores and score sum per (active user, label).
-
-    Active users are found first and their rows kept with a semi join; each
-    remaining row joins its film's collapsed label list and is weighted by
-    label occurrences.  When the semi join shuffles by userId, the grouping by
-    (userId, genre) reuses that partitioning.
-    """
-    return weighted_genre_stats(
-        ratings_of_active_users(ratings, min_rows), label_occurrences(movies), "userId"
-    )
-
-
-def user_genre_means(
-    movies: DataFrame, ratings: DataFrame, min_rows: int = 250
-) -> DataFrame:
-    """The whole user-by-genre mean matrix of active users: userId, average_score, genre."""
-    return user_genre_stats(movies, ratings, min_rows).select(
-        "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
-    )
+    kept = having_at_least(stats.where(F.col("userId").isNotNull()), ROWS, min_rows)
+    return kept.select("userId")
 
 
 def weighted_genre_stats(rows: DataFrame, occurrences: DataFrame, *keys: str) -> DataFrame:
@@ -137,15 +107,40 @@ def weighted_genre_stats(rows: DataFrame, occurrences: DataFrame, *keys: str) ->
     )
 
 
+def _means(stats: DataFrame) -> DataFrame:
+    return stats.select("userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre")
+
+
+def user_genre_means_of(movies: DataFrame, ratings: DataFrame, active: DataFrame) -> DataFrame:
+    """User-by-genre means of the users in ``active`` (one userId per row).
+
+    The users' rows are kept with a semi join, then each joins its film's
+    collapsed label list and is weighted by label occurrences.  When the
+    semi join shuffles by userId, the grouping by (userId, genre) reuses that
+    partitioning.
+    """
+    rows = ratings.join(active, "userId", "left_semi")
+    return _means(weighted_genre_stats(rows, label_occurrences(movies), "userId"))
+
+
+def user_genre_means(
+    movies: DataFrame, ratings: DataFrame, min_rows: int = 250
+) -> DataFrame:
+    """The whole user-by-genre mean matrix of active users: userId, average_score, genre.
+
+    Active users have at least ``min_rows`` rating rows, counted before any
+    join (NULL scores, unknown films and repeats count).
+    """
+    return user_genre_means_of(movies, ratings, active_users(ratings, min_rows))
+
+
 def user_genre_means_from_stats(
     user_genre: DataFrame, users: DataFrame, min_rows: int = 250
 ) -> DataFrame:
     """User-by-genre means from (userId, genre) statistics of all users and
-    per-user row counts; only users with ``min_rows`` rows are kept."""
-    active = having_at_least(users.where(F.col("userId").isNotNull()), ROWS, min_rows)
-    return user_genre.join(active.select("userId"), "userId", "left_semi").select(
-        "userId", exact_mean(SCORE_SUM, SCORES).alias("average_score"), "genre"
-    )
+    per-user statistics; only users with ``min_rows`` rows are kept."""
+    active = active_from_stats(users, min_rows)
+    return _means(user_genre.join(active, "userId", "left_semi"))
 
 
 def user_genre_ratings(
