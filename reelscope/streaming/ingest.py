@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from reelscope.sources.csv import CSV_OPTIONS
 from reelscope.sources.schemas import MOVIE_SCHEMA, RATING_SCHEMA
+from reelscope.streaming.changelog import path_exists
 
 
 def csv_stream(
@@ -65,5 +66,7 @@ def start_rating_ingest(spark, folder, output, checkpoint, **options) -> Streami
 
 
 def ingested(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The table loaded so far (committed files only)."""
+    """The table loaded so far (committed files only); empty before the first batch."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output)

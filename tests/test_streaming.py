@@ -157,3 +157,8 @@ def test_stream_session_sizes_state_without_touching_the_callers_session(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert session.sparkContext is spark.sparkContext
+
+
+def test_ingested_table_is_empty_before_the_first_batch(spark, tmp_path):
+    got = ingest.ingested(spark, str(tmp_path / "nothing-yet"), ingest.MOVIE_SCHEMA)
+    assert got.count() == 0 and got.columns == ["movieId", "title", "genres"]
