@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from reelscope.functions.report import header_line, row_line
 from reelscope.operators.ordering import ORDER, number_rows, tag_order
 from reelscope.operators.genres import genre_stats_from_film_stats
-from reelscope.operators.stats import ROWS, rating_stats, top_k
+from reelscope.operators.stats import ROWS, rating_stats
 from reelscope.plans.films import (
     best_films,
     most_rated_films,
@@ -47,7 +47,7 @@ from reelscope.plans.users import (
     active_from_stats,
     lowest_rating_users,
     lowest_rating_users_from_stats,
-    user_genre_means_of,
+    first_user_genre_rows,
     user_genre_ratings,
 )
 from reelscope.sources.csv import scan_movies, scan_ratings
@@ -105,8 +105,7 @@ class Metric:
 
 
 def _user_genre_ratings(run: RunInputs) -> DataFrame:
-    means = user_genre_means_of(run.movies, run.ratings, active_from_stats(run.user_stats))
-    return top_k(means, [F.col("userId"), F.col("genre")], 20)
+    return first_user_genre_rows(run.movies, run.ratings, active_from_stats(run.user_stats), 20)
 
 
 METRICS: dict[str, Metric] = {

@@ -143,11 +143,41 @@ def user_genre_means_from_stats(
     return _means(user_genre.join(active, "userId", "left_semi"))
 
 
+def first_user_genre_rows(
+    movies: DataFrame, ratings: DataFrame, active: DataFrame, k: int | None = 20
+) -> DataFrame:
+    """The first ``k`` user-by-genre means of the users in ``active``, by userId then genre.
+
+    Rows sort by user first and every user with a labelled rating has at
+    least one row, so the first ``k`` rows come from the ``k`` smallest such
+    users.  Their largest id is found first (a pass over userId and movieId
+    only, de-duplicated map-side), and only ratings up to it are aggregated.
+    The bound is a scalar subquery that Spark evaluates at run time and
+    pushes into the scan, so Parquet skips row groups of later users.
+    """
+    order = [F.col("userId"), F.col("genre")]
+    if k is None:
+        return top_k(user_genre_means_of(movies, ratings, active), order, None)
+    labelled = label_occurrences(movies).select("movieId")
+    leading = (
+        ratings.select("userId", "movieId")
+        .join(labelled, "movieId", "left_semi")
+        .select("userId")
+        .distinct()
+        .join(active, "userId", "left_semi")
+    )
+    bound = top_k(leading, [F.col("userId")], k).agg(F.max("userId")).scalar()
+    means = user_genre_means_of(movies, ratings.where(F.col("userId") <= bound), active)
+    return top_k(means, order, k)
+
+
 def user_genre_ratings(
     movies: DataFrame, ratings: DataFrame, min_rows: int = 250, k: int | None = 20
 ) -> DataFrame:
     """The first ``k`` rows of the user-by-genre means, by userId then genre.
 
-    The limit counts rows, so it may cut through one user's genres.
+    The limit counts rows, so it may cut through one user's genres.  Only the
+    users that can reach the first ``k`` rows are aggregated (see
+    :func:`first_user_genre_rows`).
     """
-    return top_k(user_genre_means(movies, ratings, min_rows), [F.col("userId"), F.col("genre")], k)
+    return first_user_genre_rows(movies, ratings, active_users(ratings, min_rows), k)

@@ -73,3 +73,25 @@ def test_empty_inputs_give_empty_results_with_schema(spark, golden):
     assert result.count() == 0
     assert result.columns == ["average_score", "title"]
     assert rows(genres.genre_ratings(movies.where("false"), ratings)) == []
+
+
+def test_first_rows_skip_active_users_without_labelled_ratings(spark):
+    from tests.conftest import make_movies, make_ratings
+
+    # made-up rows: users 1 and 2 are active but rate only unknown or unlabelled films
+    movies = make_movies(spark, [(10, "a", None), (11, "b", "X|Y"), (12, "c", "Z")])
+    ratings = make_ratings(spark, [
+        (1, 99, "4.0", 1), (1, 98, "3.0", 2),
+        (2, 10, "5.0", 3), (2, 10, "1.0", 4),
+        (3, 11, "2.0", 5), (3, 12, None, 6),
+        (4, 11, "4.0", 7), (4, 12, "3.5", 8),
+        (None, 11, "1.0", 9), (None, 12, "1.0", 10),
+    ])
+    assert rows(users.user_genre_ratings(movies, ratings, min_rows=2, k=4)) == [
+        (3, "2.000000", "X"), (3, "2.000000", "Y"), (3, None, "Z"), (4, "4.000000", "X"),
+    ]
+    assert rows(users.user_genre_ratings(movies, ratings, min_rows=2, k=None)) == [
+        (3, "2.000000", "X"), (3, "2.000000", "Y"), (3, None, "Z"),
+        (4, "4.000000", "X"), (4, "4.000000", "Y"), (4, "3.500000", "Z"),
+    ]
+    assert rows(users.user_genre_ratings(movies, ratings.where("userId < 3"), min_rows=2)) == []

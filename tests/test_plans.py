@@ -50,3 +50,8 @@ def test_scans_read_only_the_needed_columns(spark, data_dir):
 def test_per_genre_ranking_limits_before_the_shuffle(spark, data_dir):
     text = plan(jobs.best_films_by_genre(spark, table_dirs(data_dir)[0]))
     assert "WindowGroupLimit" in text
+
+
+def test_first_user_rows_push_a_runtime_bound_into_the_scan(spark, data_dir):
+    text = plan(jobs.user_genre_ratings(spark, table_dirs(data_dir)[0]))
+    assert "LessThanOrEqual(userId,ScalarSubquery" in text

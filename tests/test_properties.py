@@ -62,6 +62,8 @@ def test_genre_queries_equal_reference_sql(spark, movies, ratings):
     assert multiset(genres.genre_user_counts(r, m)) == multiset(con.sql(reference_sql("genre_user_counts")).fetchall())
     sql = reference_sql("user_genre_means").replace(">= 250", ">= 2")
     assert multiset(users.user_genre_means(m, r, min_rows=2)) == multiset(con.sql(sql).fetchall())
+    sql = reference_sql("user_genre_ratings").replace(">= 250", ">= 2").replace("LIMIT 20", "LIMIT 3")
+    assert rows(users.user_genre_ratings(m, r, min_rows=2, k=3)) == rows(con.sql(sql).fetchall())
 
 
 @SETTINGS
