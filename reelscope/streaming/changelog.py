@@ -101,6 +101,8 @@ def start_changelog(
 ) -> StreamingQuery:
     """Run a streaming aggregation grouped by ``keys``, writing changed keys
     per batch under ``path`` and a snapshot every ``compact_every`` batches."""
+    if not isinstance(path, str) or not isinstance(checkpoint, str):
+        raise TypeError("path and checkpoint must be folder paths")
     keys = list(keys)
     writer = (
         aggregate.writeStream.outputMode("update")
