@@ -83,9 +83,8 @@ def frequent_items(
         F.coalesce(F.col(key).cast("bigint"), F.lit(0)).alias(_KEY),
         F.col(key).isNull().alias(_IS_NULL),
     )
-    if keyed.rdd.getNumPartitions() > tasks:
-        keyed = keyed.coalesce(tasks)
-    summaries = keyed.mapInPandas(
+    # coalesce merges input splits without a shuffle and never adds partitions
+    summaries = keyed.coalesce(tasks).mapInPandas(
         _summarise(capacity), schema=f"{_KEY} bigint, {_IS_NULL} boolean, count bigint"
     )
     merged = summaries.groupBy(_KEY, _IS_NULL).agg(F.sum("count").alias(name))
