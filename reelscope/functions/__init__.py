@@ -2,5 +2,6 @@
 
 from reelscope.functions.means import MEAN_TYPE, RATING_TYPE, exact_mean
 from reelscope.functions.labels import split_labels
+from reelscope.functions.time import rating_year
 
-__all__ = ["MEAN_TYPE", "RATING_TYPE", "exact_mean", "split_labels"]
+__all__ = ["MEAN_TYPE", "RATING_TYPE", "exact_mean", "rating_year", "split_labels"]

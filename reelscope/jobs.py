@@ -124,6 +124,11 @@ def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.genre_ratings(movies, ratings)
 
 
+def genre_ratings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movies, ratings = _tables(spark, tables_dir)
+    return genres.genre_ratings_by_year(movies, ratings)
+
+
 def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies, ratings = _tables(spark, tables_dir)
     return genres.genre_rating_counts(ratings, movies)

@@ -98,12 +98,13 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return genre_stats_from_film_stats(per_film, movies)
 
 
-def genre_stats_from_film_stats(per_film: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per-label statistics from per-film statistics (movieId, ratings, scores, score_sum)."""
+def genre_stats_from_film_stats(per_film: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+    """Per-label statistics from per-film statistics (movieId, [keys], ratings,
+    scores, score_sum), grouped by label and any extra ``keys``."""
     weight = F.col(OCCURRENCES)
     return (
         per_film.join(label_occurrences(movies), "movieId")
-        .groupBy("genre")
+        .groupBy("genre", *keys)
         .agg(
             F.sum(F.col(ROWS) * weight).alias(ROWS),
             F.sum(F.col(SCORES) * weight).alias(SCORES),

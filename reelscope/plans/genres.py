@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.means import exact_mean
+from reelscope.functions.time import rating_year
 from reelscope.operators import genres as bridge
-from reelscope.operators.stats import ROWS, SCORE_SUM, SCORES
+from reelscope.operators.stats import ROWS, SCORE_SUM, SCORES, rating_stats
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -97,3 +98,27 @@ def rating_genre_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return ratings.join(bridge.movie_genres(movies), "movieId").select(
         "userId", "movieId", "rating", "genre"
     )
+
+
+def genre_ratings_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean score of every label per calendar year (UTC) of the rating time.
+
+    genre, year, ratings (rows), scores (non-null scores), average_rating;
+    each rating counts once per label occurrence of its film, as in
+    :func:`genre_ratings`; a NULL time is one year group.  Ratings are first
+    reduced per (film, year), so the catalogue join sees one row per film
+    and year, never the rating rows.  Ordered by genre, then year.
+    """
+    per_film_year = rating_stats(
+        ratings.where(F.col("movieId").isNotNull()).withColumn("year", rating_year("timestamp")),
+        "movieId",
+        "year",
+    )
+    stats = bridge.genre_stats_from_film_stats(per_film_year, movies, "year")
+    return stats.select(
+        "genre",
+        "year",
+        ROWS,
+        SCORES,
+        exact_mean(SCORE_SUM, SCORES).alias("average_rating"),
+    ).orderBy("genre", F.asc_nulls_first("year"))

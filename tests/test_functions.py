@@ -62,3 +62,18 @@ def test_random_lines_are_checked_like_the_brute_force_rules(spark, records):
     df = spark.createDataFrame(lines, "file string, line_no int, line string")
     assert multiset(quality.rating_line_issues(df)) == multiset(brute.rating_issues(lines))
     assert multiset(quality.movie_line_issues(df)) == multiset(brute.movie_issues(lines))
+
+
+def test_rating_year_is_utc_whatever_the_session_time_zone(spark):
+    from reelscope.functions.time import rating_year
+
+    values = [0, 946684799, 946684800, -1, 1548885360000, None, 9_000_000_000_000_000]
+    df = spark.createDataFrame([(v,) for v in values], "t bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = [r[0] for r in df.select(rating_year("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got[:4] == [1970, 1999, 2000, 1969]
+    assert got[4] > 40000 and got[5] is None and got[6] is None

@@ -9,7 +9,7 @@ from tests.conftest import duck_for, multiset, rows, table_dirs
 ORDERED = {
     "best_films", "worst_films", "most_rated_films", "user_genre_ratings",
     "lowest_rating_users", "genre_ratings", "genre_combinations",
-    "qualified_film_means", "qualified_user_means", "most_active_users",
+    "qualified_film_means", "qualified_user_means", "most_active_users", "genre_ratings_by_year",
 }
 
 
