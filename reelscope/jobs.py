@@ -48,6 +48,10 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.movie_rating_stats(load_ratings(spark, tables_dir))
 
 
+def film_reception_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return films.film_reception_by_year(load_ratings(spark, tables_dir))
+
+
 def film_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.film_score_histogram(load_ratings(spark, tables_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.labels import split_labels
 from reelscope.functions.means import exact_mean
+from reelscope.functions.time import rating_year
 from reelscope.operators.stats import (
     ROWS,
     SCORE_SUM,
@@ -121,6 +122,18 @@ def most_rated_films_from_counts(
     )
 
 
+def film_reception_by_year(ratings: DataFrame) -> DataFrame:
+    """Per movieId and UTC calendar year of the rating time: rows, scores, mean.
+
+    How a film's reception changes over time.  The catalogue is not
+    consulted, so unknown films count; a NULL id or time is one group.
+    """
+    yearly = ratings.withColumn("year", rating_year("timestamp"))
+    return rating_stats(yearly, "movieId", "year").select(
+        "movieId", "year", ROWS, SCORES, exact_mean(SCORE_SUM, SCORES).alias("mean")
+    )
+
+
 def film_score_histogram(ratings: DataFrame) -> DataFrame:
     """How often each film received each score value (rating as given)."""
     return ratings.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("rows"))
