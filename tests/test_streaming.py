@@ -162,3 +162,30 @@ def test_stream_session_sizes_state_without_touching_the_callers_session(spark):
 def test_ingested_table_is_empty_before_the_first_batch(spark, tmp_path):
     got = ingest.ingested(spark, str(tmp_path / "nothing-yet"), ingest.MOVIE_SCHEMA)
     assert got.count() == 0 and got.columns == ["movieId", "title", "genres"]
+
+
+def test_film_stats_equal_the_batch_over_every_prefix(spark, data_dir, tmp_path):
+    folder = table_dirs(data_dir, ("odd",))[0]
+    ratings = load_ratings(spark, folder)
+    files = _chunks(spark, ratings, str(tmp_path / "staged"), 4)
+    incoming, run = str(tmp_path / "in"), str(tmp_path)
+    os.makedirs(incoming)
+
+    def start():
+        source = stats.parquet_stream(spark, incoming, ratings.schema)
+        return stats.start_rating_stats(source, "movieId", f"{run}/films", f"{run}/ckpt",
+                                        compact_every=3)
+
+    query = start()
+    try:
+        for i, f in enumerate(files, start=1):
+            shutil.copy(f, os.path.join(incoming, os.path.basename(f)))
+            query.processAllAvailable()
+            prefix = spark.read.parquet(*files[:i])
+            assert multiset(stats.current_stats_with_mean(spark, f"{run}/films", "movieId")) == \
+                multiset(films.movie_rating_stats(prefix)), i
+            if i == 2:
+                query.stop()
+                query = start()
+    finally:
+        query.stop()
