@@ -91,6 +91,7 @@ def test_catalogue_stream_keeps_genre_combinations(spark, data_dir, tmp_path):
 def test_csv_ingest_loads_every_file_once_across_restarts(spark, tmp_path):
     staged = tmp_path / "staged"
     staged.mkdir()
+    # three made-up score files of ten lines each
     files = []
     for i in range(3):
         path = staged / f"ratings_{i}.csv"
