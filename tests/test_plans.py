@@ -55,3 +55,31 @@ def test_per_genre_ranking_limits_before_the_shuffle(spark, data_dir):
 def test_first_user_rows_push_a_runtime_bound_into_the_scan(spark, data_dir):
     text = plan(jobs.user_genre_ratings(spark, table_dirs(data_dir)[0]))
     assert "LessThanOrEqual(userId,ScalarSubquery" in text
+
+
+def test_the_hot_film_is_split_when_the_catalogue_is_not_broadcast(spark, data_dir):
+    # the hot film's partition must dwarf the median one: use the largest tables
+    folder = table_dirs(data_dir, ("sf0.1",))[0]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for name in ["rating_genre_rows"]:
+            df = getattr(jobs, name)(spark, folder)
+            df.collect()
+            final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "SortMergeJoin(skew=true)" in final, name
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
