@@ -108,6 +108,7 @@ def _user_genre_ratings(run: RunInputs) -> DataFrame:
     return first_user_genre_rows(run.movies, run.ratings, active_from_stats(run.user_stats), 20)
 
 
+# The six metrics by id, each with the heading its report section carries.
 METRICS: dict[str, Metric] = {
     "1": Metric(
         "Best films by overall rating",
