@@ -16,8 +16,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from reelscope.session import local_session  # noqa: E402
-from reelscope.sources.schemas import MOVIE_SCHEMA, RATING_SCHEMA  # noqa: E402
+from reelscope.session import local_session
+from reelscope.sources.schemas import MOVIE_SCHEMA, RATING_SCHEMA
 
 TABLES = ["movies", "ratings", "movie_lines", "rating_lines"]
 
