@@ -94,6 +94,10 @@ def active_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.active_user_ratings(load_ratings(spark, tables_dir))
 
 
+def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_rating_sessions(load_ratings(spark, tables_dir))
+
+
 def user_genre_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies, ratings = _tables(spark, tables_dir)
     return users.user_genre_means(movies, ratings)

@@ -7,7 +7,7 @@ only where genres are needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.means import exact_mean
@@ -181,3 +181,49 @@ def user_genre_ratings(
     :func:`first_user_genre_rows`).
     """
     return first_user_genre_rows(movies, ratings, active_users(ratings, min_rows), k)
+
+
+def user_rating_sessions(ratings: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Bursts of one user's ratings: userId, session, session_start, session_end, ratings, scores, mean.
+
+    A session is a maximal run of a user's rating times (seconds) in which
+    consecutive times lie at most ``gap_seconds`` apart; more than
+    ``gap_seconds`` of inactivity starts the next one.  ``session`` numbers a
+    user's sessions from 1 in time order; start and end are the first and last
+    time in it.  Repeated rows and equal times count once per row.  A NULL
+    userId is one user; rows without a time cannot be placed, so each user's
+    untimed rows form one extra row with NULL session, start and end.
+
+    No two times within one bucket of ``gap_seconds`` can be separated by a
+    break, so rows are first aggregated per user and time bucket (combined
+    map-side).  Sessions are then numbered over those bucket rows, of which a
+    user has at most its time span divided by the gap however many ratings it
+    gives; a hot account never brings its rows into one task.
+    """
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
+    gap = F.lit(gap_seconds)
+    t = F.col("timestamp")
+    bucket = t - F.pmod(t, gap)
+    buckets = ratings.withColumn("bucket", bucket).groupBy("userId", "bucket").agg(
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.count(F.lit(1)).alias(ROWS),
+        F.count("rating").alias(SCORES),
+        F.sum("rating").alias(SCORE_SUM),
+    )
+    in_time = Window.partitionBy("userId").orderBy(F.asc_nulls_last("bucket"))
+    previous_end = F.col("previous_end")
+    starts = F.when(previous_end.isNull() | (F.col("first_time") - previous_end > gap), 1).otherwise(0)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    session = F.when(F.col("bucket").isNotNull(), F.sum(starts).over(so_far))
+    sessions = buckets.withColumn("previous_end", F.lag("last_time").over(in_time)).withColumn(
+        "session", session
+    )
+    return sessions.groupBy("userId", "session").agg(
+        F.min("first_time").alias("session_start"),
+        F.max("last_time").alias("session_end"),
+        F.sum(ROWS).alias(ROWS),
+        F.sum(SCORES).alias(SCORES),
+        exact_mean(F.sum(SCORE_SUM), F.sum(SCORES)).alias("mean"),
+    )
