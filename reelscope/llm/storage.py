@@ -1,0 +1,18 @@
+"""Intermediate tables: written to the shared checkpoint folder and read again.
+
+A written table cuts the lineage, so a lost executor costs one step and not the
+whole job, and a table used twice is computed once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reelscope.workspace import run_folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` after one round through a new Parquet table in the shared folder."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
