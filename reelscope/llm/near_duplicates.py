@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.components import connected_components
 from reelscope.llm.shingles import shared, shingle_set
 from reelscope.llm.storage import written
+from reelscope.llm.vector_graph import connected_roots
 from reelscope.sources.tables import load_table
 
 SKETCH = 32
@@ -154,11 +155,7 @@ def block_links(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         sets = [shingle_set(t.as_py(), words) for t in table["text"]]
         counts, sizes = common_counts(sets), np.array([len(s) for s in sets])
         close = 100 * counts >= PERCENT * (sizes[:, None] + sizes[None, :] - counts)
-        np.fill_diagonal(close, True)
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before, root = root, np.where(close, root[None, :], len(ids)).min(axis=1)
-        return pa.table({"a": ids, "b": ids[root]}).filter(pa.array(root != np.arange(len(ids))))
+        return pa.table({"a": ids, "b": ids[connected_roots(close)]})
 
     cells = cells.join(texts, "a").groupBy("value", "low", "high")
     return written(cells.applyInArrow(link, "a long, b long"), "block-links")
