@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.means import exact_mean
+from reelscope.workspace import written
 
 ROWS = "ratings"
 SCORES = "scores"
@@ -60,8 +61,12 @@ def active_users(ratings: DataFrame, min_rows: int) -> DataFrame:
 
 
 def ratings_of_active_users(ratings: DataFrame, min_rows: int) -> DataFrame:
-    """All rating rows of active users, unchanged (a left semi join)."""
-    return ratings.join(active_users(ratings, min_rows), "userId", "left_semi")
+    """All rating rows of active users, unchanged (a left semi join).
+
+    The users are written first: with a shuffle of its own on either side, the join
+    can split the rows of the busiest account over several tasks.
+    """
+    return ratings.join(written(active_users(ratings, min_rows), "active-users"), "userId", "left_semi")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Estimates in bounded memory: distinct raters, heavy hitters, genre medians.
 
 * Distinct raters per film use Spark's HyperLogLog++ (``approx_count_distinct``).
-* The most active users and most rated films use mergeable Misra-Gries
-  summaries (:mod:`reelscope.operators.sketches`): one pass, a fixed number of
-  counters per task, no shuffle of the raw rows.
+* The most active users and most rated films use Spark's frequent-items sketch
+  (``approx_top_k``): one pass, a fixed number of counters, no shuffle of raw rows.
 * Genre medians are exact: each film's scores are first reduced to a
   (score value -> rows) histogram, weighted by label occurrences and summed per
   genre, so state per genre is one row per distinct score value, and the
@@ -12,13 +11,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.genres import OCCURRENCES, label_occurrences
-from reelscope.operators.sketches import frequent_items
 from reelscope.operators.stats import top_k
 
+SKETCH_BUCKETS = 64
+MOST_TRACKED = 1_000_000
+
 
 def approx_film_raters(ratings: DataFrame, rsd: float = 0.05) -> DataFrame:
     """Estimated distinct non-null raters per movieId (NULL id one group).
@@ -31,8 +34,22 @@ def approx_film_raters(ratings: DataFrame, rsd: float = 0.05) -> DataFrame:
     )
 
 
+def frequent_items(df: DataFrame, key: str, k: int, eps: float, name: str = "count") -> DataFrame:
+    """Estimated counts of the ``k`` most frequent values of ``key``, and of some others.
+
+    Counts are off by at most ``eps`` times the number of rows; NULL counts as a
+    value.  Keys are divided into buckets with a sketch each, so no task merges the
+    sketches of the whole table and no value is in two of them.
+    """
+    tracked = min(max(k, math.ceil(4 / eps)), MOST_TRACKED)
+    bucket = F.pmod(F.xxhash64(key), F.lit(SKETCH_BUCKETS)).alias("bucket")
+    top = F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top")
+    found = df.groupBy(bucket).agg(top).select(F.inline("top"))
+    return found.select(F.col("item").alias(key), F.col("count").alias(name))
+
+
 def _approx_top(ratings: DataFrame, key: str, name: str, k: int, eps: float) -> DataFrame:
-    counts = frequent_items(ratings, key, eps, name)
+    counts = frequent_items(ratings, key, k, eps, name)
     return top_k(counts, [F.desc(name), F.asc_nulls_first(key)], k)
 
 

@@ -161,12 +161,14 @@ def resolve_metrics(
 ) -> list[tuple[str, Metric]]:
     """Trim the requested ids and look them all up before anything runs.
 
-    Order and repeats are kept.  Raises ``ValueError`` naming every unknown id.
+    Order and repeats are kept.  Raises ``ValueError`` naming every unknown id, or if there are none at all.
     """
     known: dict[str, Metric] = dict(METRICS)
     for name, metric in (extra or {}).items():
         known[name] = metric if isinstance(metric, Metric) else Metric(name, metric)
     trimmed = [str(i).strip() for i in ids]
+    if not trimmed:
+        raise ValueError("no metric ids given")
     unknown = [i for i in trimmed if i not in known]
     if unknown:
         raise ValueError(f"unknown metric id(s): {', '.join(unknown)}")
@@ -259,4 +261,4 @@ def metrics_report(
 
 
 def _safe_name(metric_id: str) -> str:
-    return "metric_" + "".join(ch if ch.isalnum() else "_" for ch in metric_id)
+    return "metric_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in metric_id)

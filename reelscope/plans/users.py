@@ -22,6 +22,7 @@ from reelscope.operators.stats import (
     ratings_of_active_users,
     top_k,
 )
+from reelscope.workspace import written
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def user_genre_means(
     Active users have at least ``min_rows`` rating rows, counted before any
     join (NULL scores, unknown films and repeats count).
     """
-    return user_genre_means_of(movies, ratings, active_users(ratings, min_rows))
+    active = written(active_users(ratings, min_rows), "active-users")
+    return user_genre_means_of(movies, ratings, active)
 
 
 def user_genre_means_from_stats(

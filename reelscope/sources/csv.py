@@ -13,8 +13,10 @@ Pass ``escape='\\\\'`` to get Spark's default backslash escaping back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from reelscope.functions.csvfields import is_score
 from reelscope.sources.schemas import MOVIE_SCHEMA, RATING_SCHEMA
 
 CSV_OPTIONS = {
@@ -25,9 +27,26 @@ CSV_OPTIONS = {
 }
 
 
+def as_read(schema: StructType) -> StructType:
+    """``schema`` with decimal fields as text, which :func:`typed` converts."""
+    return StructType(
+        [StructField(f.name, StringType()) if isinstance(f.dataType, DecimalType) else f for f in schema]
+    )
+
+
+def typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Text read for decimal fields as scores: plain decimal numbers, else NULL.
+
+    Spark's own CSV conversion also takes "4,5" for 45 and "1e1" for 10.
+    """
+    score = lambda f: F.when(is_score(F.col(f.name)), F.col(f.name).try_cast(f.dataType)).alias(f.name)
+    return rows.select(*(score(f) if isinstance(f.dataType, DecimalType) else f.name for f in schema))
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read headed CSV files under ``path`` (a file, folder or glob) with ``schema``."""
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(path)
+    rows = spark.read.schema(as_read(schema)).options(**{**CSV_OPTIONS, **options}).csv(path)
+    return typed(rows, schema)
 
 
 def scan_movies(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -12,26 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelscope.sources.csv import CSV_OPTIONS
+from reelscope.sources.csv import CSV_OPTIONS, as_read, typed
 from reelscope.sources.schemas import MOVIE_SCHEMA, RATING_SCHEMA
 from reelscope.streaming.changelog import path_exists
 
+FILES_PER_BATCH = 1000
+# Spark ignores files a week older than the newest one seen unless told otherwise.
+# The source remembers every file instead; set cleanSource=archive on folders that
+# live long, so that its list stays short.
+KEEP_ALL_FILES = "36500d"
+
 
 def csv_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
     """Typed rows of the CSV files arriving in ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
+    rows = (
+        spark.readStream.schema(as_read(schema))
         .options(**{**CSV_OPTIONS, **options})
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", KEEP_ALL_FILES)
         .csv(folder)
     )
+    return typed(rows, schema)
 
 
 def start_ingest(
@@ -41,7 +49,7 @@ def start_ingest(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the typed rows of every arriving CSV file to the table at ``output``."""
     writer = (

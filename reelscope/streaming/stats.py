@@ -35,6 +35,7 @@ from reelscope.plans.users import (
     weighted_genre_stats,
 )
 from reelscope.streaming.changelog import current, start_changelog
+from reelscope.streaming.ingest import FILES_PER_BATCH, KEEP_ALL_FILES
 
 RATING_TABLE_SCHEMA = StructType(
     [
@@ -67,13 +68,14 @@ def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Rows of the Parquet files arriving in ``folder``, oldest files first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", KEEP_ALL_FILES)
         .parquet(folder)
     )
 

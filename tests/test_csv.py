@@ -126,3 +126,16 @@ def test_line_issues_of_the_tables_match_brute_force(spark, data_dir, table, che
         lines = load_lines(spark, folder, table)
         plain = [tuple(r) for r in lines.select("file", "line_no", "line").collect()]
         assert multiset(check(lines)) == multiset(expect(plain))
+
+
+def test_scores_the_line_checks_call_invalid_scan_as_null(spark, tmp_path):
+    # Made-up scores that a number parser could mistake for plain decimals.
+    scores = ['"4,5"', "1e1", "4.5", "+3", "abc", '" 2"', "1_0", ".5", "100000000", "NaN"]
+    lines = ["user,movie,score,time"] + [f"{i},1,{s},1" for i, s in enumerate(scores)]
+    write_file(tmp_path / "s", "ratings.csv", lines)
+    got = {r.userId: r.rating for r in scan_ratings(spark, str(tmp_path / "s")).collect()}
+    table = spark.createDataFrame(as_rows("ratings.csv", lines), "file string, line_no int, line string")
+    issues = quality.rating_line_issues(table).where("issue = 'invalid:rating'").collect()
+    invalid = {r.line_no - 2 for r in issues}
+    assert invalid == {i for i, rating in got.items() if rating is None}
+    assert got[0] is None and got[1] is None and got[2] == Decimal("4.50")

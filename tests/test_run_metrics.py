@@ -119,3 +119,15 @@ def test_shared_statistics_on_tables_that_reach_the_thresholds(spark, data_dir,
         if got is not None:
             assert got == rows(metric.compute(movies, ratings)), metric_id
             assert got, metric_id
+
+
+def test_custom_ids_that_differ_in_punctuation_keep_separate_results(golden, tmp_path):
+    movies, ratings = golden
+    count = lambda movies, ratings: movies.groupBy().count()
+    lines = run_metrics(movies, ratings, str(tmp_path / "out"), ids=["a-b", "a_b"], extra={"a-b": count, "a_b": count})
+    assert lines.count() == 4
+
+
+def test_an_empty_list_of_ids_is_rejected(golden, tmp_path):
+    with pytest.raises(ValueError):
+        run_metrics(*golden, str(tmp_path / "out"), ids=[])

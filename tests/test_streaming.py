@@ -1,10 +1,12 @@
 """Streams over arriving files equal the batch queries, across restarts."""
 
+import time
 import os
 import shutil
 
 import pyarrow.parquet as pq
 
+from reelscope.sources.schemas import RATING_SCHEMA
 from reelscope.plans import films, genres, users
 from reelscope.sources.tables import load_movies, load_ratings
 from reelscope.streaming import ingest, stats
@@ -190,3 +192,25 @@ def test_film_stats_equal_the_batch_over_every_prefix(spark, data_dir, tmp_path)
                 query = start()
     finally:
         query.stop()
+
+
+def test_a_file_older_than_a_week_is_still_loaded(spark, tmp_path):
+    folder, day = tmp_path / "late", 86_400
+    os.makedirs(folder)
+
+    def deliver(name, user, age):
+        (folder / name).write_text(f"u,m,s,t\n{user},1,4.5,1\n")
+        then = time.time() - age * day
+        os.utime(folder / name, (then, then))
+
+    def load():
+        query = ingest.start_rating_ingest(
+            spark, str(folder), str(tmp_path / "table"), str(tmp_path / "ckpt"), trigger={"availableNow": True}
+        )
+        query.awaitTermination()
+        return sorted(r.userId for r in ingest.ingested(spark, str(tmp_path / "table"), RATING_SCHEMA).collect())
+
+    deliver("new.csv", 1, 0)
+    assert load() == [1]
+    deliver("old.csv", 2, 10)
+    assert load() == [1, 2]
