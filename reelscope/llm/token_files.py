@@ -19,10 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.llm.storage import written
 from reelscope.llm.tokens import ID_BYTES, slices, text_encoder, tokenizer_path
 from reelscope.sources.tables import load_table
-from reelscope.workspace import run_folder
+from reelscope.workspace import run_folder, written
 
 END_ID = 2
 ORC_OPTIONS = {

@@ -37,7 +37,7 @@ class TextEncoder:
     ``max_words`` bounds the memory of the word cache; a full cache is emptied.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, batch: int = 200):
+    def __init__(self, path: str, max_words: int = 400_000, batch: int = 200):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words, self.batch = max_words, batch
         self.known: dict[bytes, bytes] = {}
@@ -108,7 +108,7 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def slices(values: list, limit: int = 4_000_000) -> list[slice]:
+def slices(values: list, limit: int = 1_000_000) -> list[slice]:
     """Consecutive slices of texts with about ``limit`` characters each."""
     cuts, held = [0], 0
     for i, text in enumerate(values):
