@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import approx, films, genres, quality, users
+from reelscope.plans import approx, current, films, genres, quality, taste, users
 from reelscope.plans.metrics import Metric, run_metrics
 from reelscope.sources.tables import load_lines, load_movies, load_ratings
 from reelscope.workspace import run_folder
@@ -71,6 +71,20 @@ def best_films_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.best_films_by_genre(movies, ratings)
 
 
+def rater_adjusted_film_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taste.rater_adjusted_film_scores(load_ratings(spark, tables_dir))
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taste.similar_films(load_ratings(spark, tables_dir))
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movies, ratings = _tables(spark, tables_dir)
+    paths = run_folder(spark, "current-ratings"), run_folder(spark, "rejected-ratings")
+    return current.current_ratings(ratings, movies, *paths)
+
+
 # --- users -------------------------------------------------------------------
 
 
