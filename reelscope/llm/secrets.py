@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,17 +67,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Incompressible strings close behind a telling word, outside ``known`` spans."""
-    found, done = [], 0
-    for hint in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(hint.end(), done)):
-            if m.start() > hint.end() + REACH:
-                break
-            done = m.end()
-            if any(a < m.end() and m.start() < b for a, _, b in known):
-                continue
-            around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
-            if marginal_share(m[0], around) >= NOVEL_SHARE:
-                found.append((m.start(), 3, m.end()))
+    hints, found = [hint.end() for hint in CONTEXT.finditer(text)], []
+    for m in CANDIDATE.finditer(text, hints[0]) if hints else ():
+        if m.start() > hints[bisect_right(hints, m.start()) - 1] + REACH:
+            continue
+        if any(a < m.end() and m.start() < b for a, _, b in known):
+            continue
+        around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
+        if marginal_share(m[0], around) >= NOVEL_SHARE:
+            found.append((m.start(), 3, m.end()))
     return found
 
 
