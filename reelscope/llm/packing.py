@@ -115,6 +115,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> D
                     [ids[some], pa.array(curve_positions(raw)), pa.array(raw, pa.binary())],
                     names=["doc_id", "curve", "tokens"],
                 )
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED_SCHEMA)
 

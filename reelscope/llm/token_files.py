@@ -62,6 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     names=["doc_id", "part", "position", "tokens"],
                 )
                 position += int(bounds[-1])
+        encoder.forget()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text")
     encoded = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, FILE_SCHEMA)

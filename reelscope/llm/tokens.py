@@ -62,6 +62,10 @@ class TextEncoder:
             for t, p in zip(texts, pieces)
         ]
 
+    def forget(self) -> None:
+        """Free the word cache, so that an idle worker leaves its memory to others."""
+        self.known.clear()
+
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
