@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.sources.tables import load_table
+from reelscope.workspace import written
 
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 3000
@@ -81,9 +82,12 @@ def learn_profiles(
     run.  Rows without text, id or language are left out.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    chosen = chosen.where(F.col("place") <= sample).select("doc_id", "lang")
+    known = known.select("doc_id", "lang", "text")
+    draw = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
+    order = Window.partitionBy("lang").orderBy("draw")
+    drawn = known.select("lang", draw.alias("draw")).withColumn("place", F.row_number().over(order))
+    # One row per language tells which texts to read, so no text is shuffled.
+    last = drawn.where(F.col("place") <= sample).groupBy("lang").agg(F.max("draw").alias("last"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +101,7 @@ def learn_profiles(
                     names=["lang", "gram", "held"],
                 )
 
-    texts = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
+    texts = known.join(written(last, "language-samples"), "lang").where(draw <= F.col("last"))
     grams = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, held long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("held").alias("held"))
     best = Window.partitionBy("lang").orderBy(F.desc("held"), "gram")
