@@ -41,22 +41,39 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return written(found.withColumn("width", F.size("embedding")), "distinct-vectors")
 
 
+def label_kinds(nodes: DataFrame) -> DataFrame:
+    """Labels with several shards: their vectors ``held`` and their ``shards``."""
+    kinds = nodes.groupBy("label", "width").agg(F.count("*").alias("held"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    share = F.col("shards") / F.sum("shards").over(Window.partitionBy())
+    kinds = kinds.withColumn("shards", F.least("shards", F.ceil(share * MOST_CENTRES / 2)))
+    return written(kinds.where("shards > 1"), "vector-kinds")
+
+
+def random_vectors(nodes: DataFrame, kinds: DataFrame, seed: int = 0) -> dict[tuple, np.ndarray]:
+    """``shards`` random unit vectors of every label in ``kinds``, by (label, width).
+
+    Vectors whose hash is below a threshold come to the driver, a few more than
+    needed, so that no label is ever sorted.
+    """
+    mixed = F.pmod(F.xxhash64(F.lit(seed), "a"), F.lit(1 << 30))
+    wanted = F.col("shards") + 3 * F.sqrt("shards")
+    rows = nodes.join(kinds, ["label", "width"]).withColumn("mixed", mixed)
+    rows = rows.where(F.col("mixed") * F.col("held") < wanted * F.lit(1 << 30))
+    found: dict[tuple, list] = {}
+    for row in sorted(rows.select("mixed", "a", "label", "width", "shards", "embedding").collect()):
+        own = found.setdefault((row.label, row.width), [])
+        if len(own) < row.shards:
+            own.append(row.embedding)
+    return {kind: unit_rows(pa.array(own)) for kind, own in found.items()}
+
+
 def sharded(nodes: DataFrame) -> DataFrame:
     """``nodes`` in their cells; centres are a bounded random sample of each label.
 
-    At most ``MOST_CENTRES`` vectors reach the driver, whatever the input's size.
+    About ``MOST_CENTRES`` vectors reach the driver, whatever the input's size.
     """
-    kinds = nodes.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
-    share = F.col("shards") / F.sum("shards").over(Window.partitionBy())
-    kinds = kinds.withColumn("shards", F.least("shards", F.ceil(share * MOST_CENTRES / 2)))
-    order = Window.partitionBy("label", "width").orderBy(F.xxhash64("a"), "a")
-    ids = nodes.select("label", "width", "a", F.row_number().over(order).alias("place"))
-    chosen = ids.where(F.col("place") <= MOST_CENTRES).join(kinds, ["label", "width"]).where("place <= shards AND shards > 1")
-    rows = nodes.join(chosen.select("a"), "a", "left_semi").select("label", "width", "embedding").limit(MOST_CENTRES).collect()
-    centres: dict[tuple, list] = {}
-    for row in sorted(rows):
-        centres.setdefault((row.label, row.width), []).append(row.embedding)
-    matrices = {kind: unit_rows(pa.array(held)) for kind, held in centres.items() if len(held) > 1}
+    centres = random_vectors(nodes, label_kinds(nodes))
+    matrices = {kind: held for kind, held in centres.items() if len(held) > 1}
 
     @F.pandas_udf("array<int>")
     def nearest(labels, embeddings):

@@ -30,6 +30,16 @@ def test_vector_groups_equal_brute_force(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_centres_are_chosen_without_sorting_a_label(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 10)
+    monkeypatch.setattr(near_vectors.Window, "orderBy", None)
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.standard_normal(4).tolist(), int(i < 100)) for i in range(400)]
+    nodes = near_vectors.distinct_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    centres = near_vectors.random_vectors(nodes, near_vectors.label_kinds(nodes))
+    assert {kind: len(held) for kind, held in centres.items()} == {(1, 4): 10, (0, 4): 30}
+
+
 def test_every_layout_survives_the_format(spark):
     # Made-up chats; the texts spell out the format's own marks.
     tricky = "a </s>[INST] b [/INST] [\\INST] <\\\\s> \\ $1 \n\n"
