@@ -1,9 +1,12 @@
 """Near-duplicate vectors by range search on a graph built from overlapping shards.
 
 Equal vectors are one node.  The nodes of a label go to the shards of their two
-nearest centres; every shard builds a pruned neighbour graph, the lists a node got
-in different shards are united, and each shard then searches the united graph for
-every node, from its medoid.  A shard that grew too large, as around a very common
+nearest centres.  Linked nodes may have no shard in common, so a large label is
+divided again by other centres until a sample, compared with the whole label, meets
+nearly all of its links in some shard; a label that more divisions do not help stays
+whole.  Every shard builds a pruned neighbour graph, the lists a node got in
+different shards are united, and each shard then searches the united graph for every
+node, from its medoid.  A shard that grew too large, as around a very common
 vector, is divided into blocks, and every two blocks meet in a task of their own.
 """
 
@@ -11,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from reelscope.workspace import written
 LEAST_COSINE = 0.93
 SHARD_ROWS = 2000
 MOST_CENTRES = 20_000
+MOST_DIVISIONS = 6
+LEAST_SHARED = 0.97
+SAMPLED = 200
+STAND_INS = 10
 CELL = ["label", "width", "shard", "low", "high"]
 
 
@@ -49,31 +57,125 @@ def label_kinds(nodes: DataFrame) -> DataFrame:
     return written(kinds.where("shards > 1"), "vector-kinds")
 
 
-def random_vectors(nodes: DataFrame, kinds: DataFrame, seed: int = 0) -> dict[tuple, np.ndarray]:
-    """``shards`` random unit vectors of every label in ``kinds``, by (label, width).
+def random_vectors(nodes: DataFrame, kinds: DataFrame, wanted: str = "shards") -> dict[tuple, np.ndarray]:
+    """``wanted`` random unit vectors of every label in ``kinds``, by (label, width).
 
     Vectors whose hash is below a threshold come to the driver, a few more than
     needed, so that no label is ever sorted.
     """
-    mixed = F.pmod(F.xxhash64(F.lit(seed), "a"), F.lit(1 << 30))
-    wanted = F.col("shards") + 3 * F.sqrt("shards")
-    rows = nodes.join(kinds, ["label", "width"]).withColumn("mixed", mixed)
-    rows = rows.where(F.col("mixed") * F.col("held") < wanted * F.lit(1 << 30))
+    mixed = F.pmod(F.xxhash64(F.lit(0), "a"), F.lit(1 << 30))
+    rows = nodes.join(kinds.withColumn("wanted", F.expr(wanted)), ["label", "width"]).withColumn("mixed", mixed)
+    rows = rows.where(F.col("mixed") * F.col("held") < (F.col("wanted") + 3 * F.sqrt("wanted")) * F.lit(1 << 30))
+    table = rows.select("mixed", "a", "label", "width", "wanted", "embedding").toArrow()
+    table = table.take(pa.compute.sort_indices(table.select(["mixed", "a"]), [("mixed", "ascending"), ("a", "ascending")]))
     found: dict[tuple, list] = {}
-    for row in sorted(rows.select("mixed", "a", "label", "width", "shards", "embedding").collect()):
-        own = found.setdefault((row.label, row.width), [])
-        if len(own) < row.shards:
-            own.append(row.embedding)
-    return {kind: unit_rows(pa.array(own)) for kind, own in found.items()}
+    for row, (label, width, most) in enumerate(zip(*(table[c].to_pylist() for c in ("label", "width", "wanted")))):
+        own = found.setdefault((label, width), [])
+        if len(own) < most:
+            own.append(row)
+    return {kind: unit_rows(table["embedding"].take(pa.array(own))) for kind, own in found.items()}
 
 
-def sharded(nodes: DataFrame) -> DataFrame:
-    """``nodes`` in their cells; centres are a bounded random sample of each label.
+def homes(divisions: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
+    """The shards of every vector, two in each division: vectors x divisions x 2."""
+    nearest = [np.sort(np.argsort(-(vectors @ centres.T), axis=1)[:, :2], axis=1) for centres in divisions]
+    return np.stack(nearest, axis=1) + 2 * MOST_CENTRES * np.arange(len(divisions))[:, None]
 
-    About ``MOST_CENTRES`` vectors reach the driver, whatever the input's size.
+
+def first_shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The first division in which rows of ``homes`` share a shard, or their number."""
+    met = (one[..., :, None] == other[..., None, :]).any(axis=(-2, -1))
+    return np.where(met.any(axis=-1), met.argmax(axis=-1), met.shape[-1])
+
+
+def stand_in_shares(divisions: list[np.ndarray], sample: np.ndarray, least: float) -> np.ndarray:
+    """Share of made-up links that meet within 1, 2, ... divisions.
+
+    Sampled vectors are turned towards others until their cosine is ``least``.  This
+    tells how hard links are to keep where the sample has few or none of its own.
+    """
+    rng = np.random.default_rng(0)
+    one = np.repeat(sample, STAND_INS, axis=0)
+    aside = sample[rng.integers(0, len(sample), len(one))] + 1e-3 * rng.standard_normal(one.shape)
+    aside -= np.einsum("nd,nd->n", aside, one)[:, None] * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    turned = least * one + np.sqrt(max(1 - least**2, 0)) * aside
+    first = first_shared(homes(divisions, one), homes(divisions, turned))
+    return np.bincount(first, minlength=len(divisions) + 1).cumsum()[:-1] / len(one)
+
+
+def link_shares(
+    nodes: DataFrame, divisions: dict[tuple, list], samples: dict[tuple, np.ndarray], least: float
+) -> dict[tuple, np.ndarray]:
+    """Share of the samples' links that meet within 1, 2, ... divisions, by label.
+
+    Every sampled vector is compared with all of its label.  The shares are means over
+    sampled vectors, so a large group of near copies does not hide the others.
+    """
+    kinds = list(samples)
+
+    def compare(batches):
+        for batch in batches:
+            rows: dict[tuple, list] = {}
+            for row, kind in enumerate(zip(batch["label"].to_pylist(), batch["width"].to_pylist())):
+                rows.setdefault(kind, []).append(row)
+            found = []
+            for number, kind in enumerate(kinds):
+                if kind not in rows:
+                    continue
+                vectors, own = unit_rows(batch["embedding"].take(pa.array(rows[kind]))), homes(divisions[kind], samples[kind])
+                near = vectors @ samples[kind].T
+                linked = (near >= least) & (near < 1 - 1e-12)
+                some = linked.any(axis=1)
+                placed, linked = homes(divisions[kind], vectors[some]), linked[some]
+                for i in np.flatnonzero(linked.any(axis=0)):
+                    counts = np.bincount(first_shared(placed[linked[:, i]], own[i]))
+                    found += [(number, i, first, count) for first, count in enumerate(counts) if count]
+            columns = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "probe", "first", "links"])
+
+    found = nodes.select("label", "width", "embedding").mapInArrow(compare, "kind long, probe long, first long, links long")
+    counts = {kind: np.zeros((len(sample), len(divisions[kind]) + 1)) for kind, sample in samples.items()}
+    for row in found.groupBy("kind", "probe", "first").agg(F.sum("links").alias("links")).collect():
+        counts[kinds[row.kind]][row.probe, row.first] = row.links
+    shares = {}
+    for kind, links in counts.items():
+        links = links[links.any(axis=1)]
+        met = links.cumsum(axis=1)[:, :-1] / links.sum(axis=1, keepdims=True)
+        shares[kind] = met.mean(axis=0) if len(links) else np.ones(len(divisions[kind]))
+    return shares
+
+
+def label_divisions(nodes: DataFrame, least: float) -> dict[tuple, list[np.ndarray]]:
+    """The centres of as many divisions of every label as its links need.
+
+    Labels that stay whole are left out.  The vectors that reach the driver are at most
+    about ``MOST_CENTRES`` for each division and as many again for the samples.
     """
-    centres = random_vectors(nodes, label_kinds(nodes))
-    matrices = {kind: held for kind, held in centres.items() if len(held) > 1}
+    # Two choices among up to three centres always overlap.
+    kinds = label_kinds(nodes)
+    sampled = f"least({SAMPLED}, {MOST_DIVISIONS} * shards)"
+    held = random_vectors(nodes, kinds, f"IF(shards > 3, {MOST_DIVISIONS} * shards + {sampled}, shards)")
+    shards = {(row.label, row.width): row.shards for row in kinds.collect()}
+    divisions, samples = {}, {}
+    for kind, vectors in held.items():
+        count = shards[kind]
+        if count > 3:
+            most = min(MOST_DIVISIONS, (len(vectors) - 1) // count)
+            divisions[kind] = [vectors[i * count : (i + 1) * count] for i in range(most)]
+            samples[kind] = vectors[most * count :]
+        elif len(vectors) > 1:
+            divisions[kind] = [vectors]
+    for kind, shares in (link_shares(nodes, divisions, samples, least) if samples else {}).items():
+        shares = np.minimum(shares, stand_in_shares(divisions[kind], samples[kind], least))
+        enough = np.flatnonzero(shares >= LEAST_SHARED)
+        divisions[kind] = divisions[kind][: enough[0] + 1] if len(enough) else []
+    return {kind: found for kind, found in divisions.items() if found}
+
+
+def sharded(nodes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+    """``nodes`` in their cells, one or more for every shard they are in."""
+    divisions = label_divisions(nodes, least)
 
     @F.pandas_udf("array<int>")
     def nearest(labels, embeddings):
@@ -81,8 +183,8 @@ def sharded(nodes: DataFrame) -> DataFrame:
 
         found = []
         for label, embedding in zip(labels, embeddings):
-            centre = matrices.get((label, len(embedding)))
-            found.append([0] if centre is None else np.sort(np.argsort(-(centre @ embedding))[:2]).tolist())
+            held = divisions.get((label, len(embedding)))
+            found.append([0] if held is None else homes(held, embedding[None, :]).ravel().tolist())
         return pd.Series(found)
 
     placed = nodes.withColumn("shards", nearest("label", "embedding"))
@@ -121,9 +223,12 @@ def shard_links(least: float):
         # A pair that meets in several cells counts in the first of them alone.
         block = cell["block"].to_numpy()
         counted = links & (block[:, None] != block[None, :]) if low != high else links.copy()
-        other = np.array([next((s for s in held if s != shard), shard) for held in cell["shards"].to_pylist()])
-        for earlier in np.unique(other[other < shard]):
-            both = np.flatnonzero(other == earlier)
+        earlier: dict[int, list] = {}
+        for row, held in enumerate(cell["shards"].to_pylist()):
+            for other in held:
+                if other < shard:
+                    earlier.setdefault(other, []).append(row)
+        for both in earlier.values():
             counted[np.ix_(both, both)] = False
         return pa.table({"a": ids, "b": ids[connected_roots(links)], "links": counted @ cell["copies"].to_numpy()})
 
@@ -141,7 +246,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """
     vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     nodes = distinct_vectors(vectors)
-    cells = written(sharded(nodes), "vector-cells")
+    cells = written(sharded(nodes, least), "vector-cells")
     near = cells.groupBy(*CELL).applyInArrow(shard_neighbours, "a long, near array<long>")
     near = near.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     united = cells.join(written(near, "united-neighbours"), "a").groupBy(*CELL)

@@ -40,6 +40,21 @@ def test_centres_are_chosen_without_sorting_a_label(spark, monkeypatch):
     assert {kind: len(held) for kind, held in centres.items()} == {(1, 4): 10, (0, 4): 30}
 
 
+def test_links_are_kept_when_a_label_has_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 20)
+    rng = np.random.default_rng(2)
+    one, aside = rng.standard_normal((2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    other = 0.935 * one + np.sqrt(1 - 0.935**2) * aside
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.vstack([one, other]))]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    links = [r.n_links for r in found]
+    assert max(links) == 1 and sum(links) >= 0.96 * len(rows)
+    assert sum(not r.kept for r in found) >= 0.96 * len(one)
+
+
 def test_every_layout_survives_the_format(spark):
     # Made-up chats; the texts spell out the format's own marks.
     tricky = "a </s>[INST] b [/INST] [\\INST] <\\\\s> \\ $1 \n\n"
