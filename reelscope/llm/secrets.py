@@ -4,12 +4,14 @@ Passwords and tokens that follow a telling name, cloud access keys and long hex
 strings are found by pattern.  Other strings near words like "credential" are
 measured: each is compressed with Zstandard, primed with the text around it and
 with common identifiers.  Names and values that appear nearby cost a few bytes;
-a string that stays as long as it was is random, and is reported as novel.
+a string that stays as long as a random one of the same characters is reported as
+novel.  Secrets may go on over several lines, as private keys do.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -31,8 +33,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE, LEAST_ACCESS = 6, 20
 
-CONTEXT = re.compile(r"auth|bearer|credential|passphrase|private|pwd|access.?key|secret|token|signature", re.I)
+CONTEXT = re.compile(r"auth|bearer|credential|passphrase|passw|private|pwd|(?:access|api).?key|secret|token|signature", re.I)
 CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[\w+/=-]*[0-9])(?=[\w+/=-]*[A-Za-z])[\w+/=-]{16,}", re.A)
+# What may stand between two lines of one secret: no letters or digits but escaped line ends.
+BETWEEN = re.compile(r"(?:\\[nrt]|[^\w\\])*\\?", re.A)
+# The last line of a key can be short.
+KEY_END = "-----END"
+LAST_LINE = re.compile(r"(?:\\[nrt]|[^\w\\])*?([\w+/=]+)(?=(?:\\[nrt]|[^\w\\-])*" + KEY_END + ")", re.A)
 REACH = 60
 AROUND = 2000
 NOVEL_SHARE = 0.8
@@ -45,14 +52,22 @@ IDENTIFIERS = (
 SCAN_SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string"
 
 
-def marginal_share(value: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Bytes that ``value`` adds to its surroundings when compressed, per byte."""
+def marginal_shares(values: list[str], around: str, identifiers: str = IDENTIFIERS) -> list[float]:
+    """Bytes that each of ``values`` adds to its surroundings when compressed, per byte."""
     primer = zstandard.ZstdCompressionDict(
         (identifiers + around).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     packer = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False)
-    raw = value.encode("utf-8", "replace")
-    return (len(packer.compress(raw)) - len(packer.compress(b""))) / max(len(raw), 1)
+    empty = len(packer.compress(b""))
+    raws = [value.encode("utf-8", "replace") for value in values]
+    return [(len(packer.compress(raw)) - empty) / max(len(raw), 1) for raw in raws]
+
+
+def is_novel(value: str, around: str) -> bool:
+    """Whether ``value`` stays nearly as long as a random string of its characters."""
+    alike = "".join(random.Random(0).choices(sorted(set(value)), k=len(value)))
+    share, random_share = marginal_shares([value, alike], around)
+    return share >= NOVEL_SHARE * min(random_share, 1)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -66,17 +81,28 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Incompressible strings close behind a telling word, outside ``known`` spans."""
-    hints, found = [hint.end() for hint in CONTEXT.finditer(text)], []
+    """Incompressible strings close behind a telling word, outside ``known`` spans.
+
+    A string that only blanks and marks separate from a secret before it belongs to it.
+    """
+    hints, found, secret_end = [hint.end() for hint in CONTEXT.finditer(text)], [], -1
     for m in CANDIDATE.finditer(text, hints[0]) if hints else ():
-        if m.start() > hints[bisect_right(hints, m.start()) - 1] + REACH:
-            continue
-        if any(a < m.end() and m.start() < b for a, _, b in known):
+        goes_on = secret_end >= 0 and m.start() <= secret_end + REACH and BETWEEN.fullmatch(text, secret_end, m.start())
+        if not goes_on and m.start() > hints[bisect_right(hints, m.start()) - 1] + REACH:
             continue
-        around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
-        if marginal_share(m[0], around) >= NOVEL_SHARE:
+        met = [b for a, _, b in known if a < m.end() and m.start() < b]
+        if met:
+            secret_end = max(met)
+        elif is_novel(m[0], text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]):
             found.append((m.start(), 3, m.end()))
-    return found
+            secret_end = m.end()
+        else:
+            continue
+        closed = text.find(KEY_END, secret_end, secret_end + 2 * REACH) >= 0
+        last = closed and LAST_LINE.match(text, secret_end, secret_end + 2 * REACH)
+        if last and not any(a < last.end(1) and last.start(1) < b for a, _, b in known):
+            found.append((last.start(1), 3, last.end(1)))
+    return sorted(set(found))
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
