@@ -12,26 +12,26 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from reelscope.llm.tokens import slices, tokenizer_path
+from reelscope.llm.tokens import tokenizer_path
 from reelscope.sources.tables import load_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with these ranks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 48
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_BYTES = 1_000_000
 BLOCK_TOKENS = 1_000_000
-BLOCK_WORDS = 50_000
-IDS = pa.list_(pa.int32())
+BLOCK_WORDS = 20_000
 
 # Rows of new_words are (word number, ids).  Every step adds the next state of the words
 # that change; the last and shortest is the result.  best is a rank and a place in one.
@@ -103,7 +103,7 @@ class BytePairs:
     def __init__(self, path: str, pattern: str = PATTERN, most_words: int = 400_000):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        splits = [(t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t))]
+        splits = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
         merges = [(ranks[a], ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks]
         in_lower = {part for *parts, rank in merges for part in parts if part > rank}
         self.pattern, self.most_words = regex.compile(pattern), most_words
@@ -172,14 +172,15 @@ class BytePairs:
         raw, ends = np.asarray(held.flatten()).astype("<i4").tobytes(), np.cumsum([0, *held.value_lengths().to_pylist()]) * 4
         return [raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that ``ids`` stand for, joined in blocks of bounded size."""
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The bytes that the ids between every two ``ends`` stand for, joined in bounded blocks."""
         found = []
         for start in range(0, len(ids), BLOCK_TOKENS):
             block = ids[start : start + BLOCK_TOKENS]
             self.sql.register("tokens", pa.table({"place": np.arange(len(block), dtype=np.int32), "id": block}))
             found.append(bytes.fromhex(self.sql.sql(DECODE).fetchall()[0][0]))
-        return b"".join(found)
+        whole, places = b"".join(found), np.concatenate([[0], np.cumsum(self.lengths[ids])])[ends].tolist()
+        return [whole[a:b] for a, b in zip(places, places[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -188,8 +189,15 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [n for n in batch.schema.names if n != name]
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices with about ``BLOCK_BYTES`` of text each, one document at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
+def replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    kept = [n for n in batch.schema.names if n not in (name, "text")]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), values], names=[*kept, name])
 
 
@@ -200,53 +208,56 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pairs(path)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for some in slices(texts, BLOCK_CHARACTERS):
-                raw = encoder.encode(texts[some])
-                ends = pa.array(np.cumsum([0, *(len(r) // 4 for r in raw)]), pa.int32())
-                ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(raw), "<i4"))
-                yield _replaced(batch.drop_columns("text").slice(some.start, len(raw)), "ids", ids)
+        for some in (block for batch in batches for block in blocks(batch)):
+            raw = byte_pairs(path).encode(some.column("text").to_pylist())
+            ends = pa.array(np.cumsum([0, *(len(r) // 4 for r in raw)]), pa.int32())
+            yield replaced(some, "ids", pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(raw), "<i4")))
 
     kept = docs.drop("ids")
-    schema = kept.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return kept.mapInArrow(encode, schema)
+    return kept.mapInArrow(encode, kept.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
 
 
 def decode_ids(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` with ``decoded``, the bytes that the array ``ids`` stands for.
+    """``rows`` with its column ``ids`` replaced by ``text``; a null array gives an empty text.
 
-    A null array gives no bytes.  A column named ``decoded`` is replaced.
+    Bytes that are no valid UTF-8, as ids of a text cut anywhere may give, become U+FFFD.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = byte_pairs(path)
         for batch in batches:
             held = batch.column("ids")
-            ids = np.asarray(held.flatten())
-            raw = decoder.decode(ids)
-            places = np.concatenate([[0], np.cumsum(decoder.lengths[ids])])
-            tokens = np.cumsum([0, *(n or 0 for n in held.value_lengths().to_pylist())])
-            ends = places[tokens].tolist()
-            yield _replaced(batch, "decoded", pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary()))
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(held), 0).to_pylist()])
+            texts = [raw.decode(errors="replace") for raw in byte_pairs(path).decode(np.asarray(held.flatten()), ends)]
+            yield replaced(batch.drop_columns("ids"), "text", pa.array(texts, pa.string()))
 
-    rows = rows.drop("decoded")
-    return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
+    kept = rows.drop("text")
+    return kept.mapInArrow(decode, kept.drop("ids").withColumn("text", F.lit(None).cast("string")).schema)
 
 
-@F.arrow_udf(BinaryType())
-def id_bytes(ids: pa.Array) -> pa.Array:
-    """Ids as little-endian unsigned 32-bit integers, one after the other."""
-    return pa.array([np.asarray(i.values).astype("<u4").tobytes() for i in ids], pa.binary())
+def digest_round_trips(docs: DataFrame, path: str) -> DataFrame:
+    """Per document: how many ids its text has, and digests of the ids and of what they decode to.
+
+    ``ids_sha256`` is over the ids as little-endian unsigned 32-bit integers.  Encoding
+    and decoding share a task, so the ids, larger than the texts, are never moved.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (block for batch in batches for block in blocks(batch)):
+            raw = byte_pairs(path).encode(some.column("text").to_pylist())
+            ends = np.cumsum([0, *(len(r) // 4 for r in raw)])
+            texts = byte_pairs(path).decode(np.frombuffer(b"".join(raw), "<i4"), ends)
+            yield pa.RecordBatch.from_arrays(
+                [some.column("doc_id"), pa.array(np.diff(ends)),
+                 pa.array([sha256(r).hexdigest() for r in raw], pa.string()),
+                 pa.array([sha256(t).hexdigest() for t in texts], pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {key}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digest, schema)
 
 
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode its ids again and digest both."""
-    path = tokenizer_path(name=RANKS_FILE)
-    docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    found = decode_ids(encode_texts(docs, path), path)
-    return found.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digest_round_trips(load_table(spark, folder, "documents"), tokenizer_path(name=RANKS_FILE))

@@ -35,21 +35,22 @@ def test_ids_equal_those_of_a_public_encoder(path, public):
     texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789+/", k=20000))]
     encoder = byte_pairs.BytePairs(path, most_words=500)
     for some in (texts[:1000], texts[1000:], texts):
-        for text, raw in zip(some, encoder.encode(some)):
-            ids = np.frombuffer(raw, "<i4")
-            assert ids.tolist() == public.encode_ordinary(text or ""), text
-            assert encoder.decode(ids) == (text or "").encode()
+        found = [np.frombuffer(raw, "<i4") for raw in encoder.encode(some)]
+        assert [ids.tolist() for ids in found] == [public.encode_ordinary(text or "") for text in some]
+        back = encoder.decode(np.concatenate(found), np.cumsum([0, *map(len, found)]))
+        assert back == [(text or "").encode() for text in some]
 
 
 def test_documents_come_back_whole(spark, path, public, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "BLOCK_CHARACTERS", 2000)
+    monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 2000)
     rows = [(i, text, "x", "y") for i, text in enumerate(ODD * 2)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, lang string")
     encoded = byte_pairs.encode_texts(docs, path)
-    assert encoded.columns == ["doc_id", "decoded", "ids"]
+    assert encoded.columns == ["doc_id", "lang", "ids"]
+    for row in encoded.collect():
+        assert row.ids == public.encode_ordinary(rows[row.doc_id][1] or "")
     for row in byte_pairs.decode_ids(encoded, path).collect():
-        text = rows[row.doc_id][1] or ""
-        assert row.ids == public.encode_ordinary(text) and bytes(row.decoded) == text.encode()
+        assert row.text == (rows[row.doc_id][1] or "")
     assert byte_pairs.decode_ids(byte_pairs.encode_texts(docs.limit(0), path), path).count() == 0
 
 
