@@ -145,32 +145,38 @@ def user_genre_means_from_stats(
     return _means(user_genre.join(active, "userId", "left_semi"))
 
 
+def leading_user_genre_rows(
+    movies: DataFrame, ratings: DataFrame, leading: DataFrame, k: int
+) -> DataFrame:
+    """The first ``k`` user-by-genre means, which all belong to the ``leading`` users.
+
+    The leading users are written first: with a shuffle of its own on either side,
+    the semi join can split the rows of the busiest account over several tasks.
+    Their largest id is a scalar subquery that Spark evaluates at run time and
+    pushes into the scan, so Parquet skips row groups of later users.
+    """
+    leading = written(leading, "leading-users")
+    bound = leading.agg(F.max("userId")).scalar()
+    means = user_genre_means_of(movies, ratings.where(F.col("userId") <= bound), leading)
+    return top_k(means, [F.col("userId"), F.col("genre")], k)
+
+
+def labelled_films(movies: DataFrame) -> DataFrame:
+    """movieId of every film with a label, written as the right side of a join."""
+    return written(label_occurrences(movies).select("movieId").distinct(), "labelled-films")
+
+
 def first_user_genre_rows(
-    movies: DataFrame, ratings: DataFrame, active: DataFrame, k: int | None = 20
+    movies: DataFrame, ratings: DataFrame, active: DataFrame, k: int = 20
 ) -> DataFrame:
     """The first ``k`` user-by-genre means of the users in ``active``, by userId then genre.
 
     Rows sort by user first and every user with a labelled rating has at
-    least one row, so the first ``k`` rows come from the ``k`` smallest such
-    users.  Their largest id is found first (a pass over userId and movieId
-    only, de-duplicated map-side), and only ratings up to it are aggregated.
-    The bound is a scalar subquery that Spark evaluates at run time and
-    pushes into the scan, so Parquet skips row groups of later users.
+    least one row, so they come from the ``k`` smallest such users.
     """
-    order = [F.col("userId"), F.col("genre")]
-    if k is None:
-        return top_k(user_genre_means_of(movies, ratings, active), order, None)
-    labelled = label_occurrences(movies).select("movieId")
-    leading = (
-        ratings.select("userId", "movieId")
-        .join(labelled, "movieId", "left_semi")
-        .select("userId")
-        .distinct()
-        .join(active, "userId", "left_semi")
-    )
-    bound = top_k(leading, [F.col("userId")], k).agg(F.max("userId")).scalar()
-    means = user_genre_means_of(movies, ratings.where(F.col("userId") <= bound), active)
-    return top_k(means, order, k)
+    rated = ratings.select("userId", "movieId").join(labelled_films(movies), "movieId", "left_semi")
+    leading = rated.select("userId").distinct().join(active, "userId", "left_semi")
+    return leading_user_genre_rows(movies, ratings, top_k(leading, [F.col("userId")], k), k)
 
 
 def user_genre_ratings(
@@ -178,11 +184,17 @@ def user_genre_ratings(
 ) -> DataFrame:
     """The first ``k`` rows of the user-by-genre means, by userId then genre.
 
-    The limit counts rows, so it may cut through one user's genres.  Only the
-    users that can reach the first ``k`` rows are aggregated (see
-    :func:`first_user_genre_rows`).
+    The limit counts rows, so it may cut through one user's genres.  One pass over
+    the ratings counts each user's rows and sees whether any film of theirs has a
+    label; only the ``k`` smallest users who qualify are aggregated.
     """
-    return first_user_genre_rows(movies, ratings, active_users(ratings, min_rows), k)
+    if k is None:
+        return top_k(user_genre_means(movies, ratings, min_rows), [F.col("userId"), F.col("genre")], None)
+    labelled = labelled_films(movies).withColumn("labelled", F.lit(True))
+    rated = ratings.where("userId IS NOT NULL").select("userId", "movieId").join(labelled, "movieId", "left")
+    users = rated.groupBy("userId").agg(F.count("*").alias(ROWS), F.max("labelled").alias("labelled"))
+    leading = having_at_least(users.where("labelled"), ROWS, min_rows).select("userId")
+    return leading_user_genre_rows(movies, ratings, top_k(leading, [F.col("userId")], k), k)
 
 
 def user_rating_sessions(ratings: DataFrame, gap_seconds: int = 3600) -> DataFrame:

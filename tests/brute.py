@@ -33,8 +33,8 @@ def score_value(text):
 
 
 def data_lines(lines):
-    """(file, line_no, line) rows without headers and empty lines, in file order."""
-    return [r for r in sorted(lines) if r[1] != 1 and r[2] != ""]
+    """(file, line_no, line) rows without headers and blank lines, in file order."""
+    return [r for r in sorted(lines) if r[1] != 1 and any(c > " " for c in r[2])]
 
 
 def padded(line, n):

@@ -139,3 +139,16 @@ def test_scores_the_line_checks_call_invalid_scan_as_null(spark, tmp_path):
     invalid = {r.line_no - 2 for r in issues}
     assert invalid == {i for i, rating in got.items() if rating is None}
     assert got[0] is None and got[1] is None and got[2] == Decimal("4.50")
+
+
+def test_lines_of_blanks_count_as_empty_everywhere(spark, tmp_path):
+    # Made-up lines: blanks up to U+0020 are skipped, a no-break space is text.
+    lines = ["user,movie,score,time", "  ", "1,2,3.0,4", "\t \x0b\x1f", "", "\u00a0", ","]
+    write_file(tmp_path / "b", "ratings.csv", lines)
+    assert multiset(scan_ratings(spark, str(tmp_path / "b"))) == multiset(
+        [(1, 2, "3.00", 4), (None, None, None, None), (None, None, None, None)]
+    )
+    table = spark.createDataFrame(as_rows("ratings.csv", lines), "file string, line_no int, line string")
+    found = multiset(quality.rating_line_issues(table))
+    assert found == multiset(brute.rating_issues(as_rows("ratings.csv", lines)))
+    assert {r[1] for r in found} == {6, 7}

@@ -5,10 +5,14 @@ import inspect
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from reelscope import jobs
+from reelscope.plans import users
+from reelscope.sources.tables import load_movies, load_ratings
 from tests.conftest import table_dirs
 
-PYTHON_ALLOWED = {"approx_most_active_users", "approx_most_rated_films"}
+PYTHON_ALLOWED = set()
 WRITES = {"run_metrics_job", "custom_metric"}
 
 
@@ -57,9 +61,9 @@ def test_first_user_rows_push_a_runtime_bound_into_the_scan(spark, data_dir):
     assert "LessThanOrEqual(userId,ScalarSubquery" in text
 
 
-def test_the_hot_film_is_split_when_the_catalogue_is_not_broadcast(spark, data_dir):
-    # the hot film's partition must dwarf the median one: use the largest tables
-    folder = table_dirs(data_dir, ("sf0.1",))[0]
+@pytest.fixture
+def no_broadcasts(spark):
+    """Many small partitions and no broadcast joins, as if every table were large."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -69,17 +73,32 @@ def test_the_hot_film_is_split_when_the_catalogue_is_not_broadcast(spark, data_d
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        for name in ["rating_genre_rows"]:
-            df = getattr(jobs, name)(spark, folder)
-            df.collect()
-            final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-            assert "SortMergeJoin(skew=true)" in final, name
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return plan(df).split("== Initial Plan ==")[0]
+
+
+def test_the_hot_film_is_split_when_the_catalogue_is_not_broadcast(spark, data_dir, no_broadcasts):
+    # the hot film's partition must dwarf the median one: use the largest tables
+    folder = table_dirs(data_dir, ("sf0.1",))[0]
+    assert "SortMergeJoin(skew=true)" in final_plan(jobs.rating_genre_rows(spark, folder))
+
+
+def test_the_busiest_account_is_split(spark, data_dir, no_broadcasts):
+    folder = table_dirs(data_dir, ("sf0.1",))[0]
+    ratings = load_ratings(spark, folder)
+    dominant = F.when(F.crc32(F.col("timestamp").cast("string")) % 5 < 2, 1).otherwise(F.col("userId"))
+    ratings = ratings.withColumn("userId", dominant)
+    for found in (users.user_genre_ratings(load_movies(spark, folder), ratings), users.active_user_ratings(ratings)):
+        joins = [line for line in final_plan(found).splitlines() if "LeftSemi" in line]
+        assert joins and all("SortMergeJoin(skew=true)" in line for line in joins)
