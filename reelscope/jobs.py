@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import approx, current, films, genres, quality, taste, users
+from reelscope.plans import (
+    approx, catalogue, current, films, genres, history, quality, recommend, rings, taste, users,
+)
 from reelscope.plans.metrics import Metric, run_metrics
 from reelscope.sources.tables import load_lines, load_movies, load_ratings
 from reelscope.workspace import run_folder
@@ -85,6 +87,15 @@ def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_ratings(ratings, movies, *paths)
 
 
+def merged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.merged_catalogue(load_movies(spark, tables_dir), run_folder(spark, "merged-catalogue"))
+
+
+def reception_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movies, ratings = _tables(spark, tables_dir)
+    return history.reception_shifts(ratings, movies)
+
+
 # --- users -------------------------------------------------------------------
 
 
@@ -112,6 +123,20 @@ def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_rating_sessions(load_ratings(spark, tables_dir))
 
 
+def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movies, ratings = _tables(spark, tables_dir)
+    return recommend.recommend_films(ratings, movies)
+
+
+def rating_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movies, ratings = _tables(spark, tables_dir)
+    return history.rating_features(ratings, movies)
+
+
+def rating_ring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rings.rating_ring(load_ratings(spark, tables_dir))
+
+
 def user_genre_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies, ratings = _tables(spark, tables_dir)
     return users.user_genre_means(movies, ratings)

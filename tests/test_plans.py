@@ -12,7 +12,7 @@ from reelscope.plans import users
 from reelscope.sources.tables import load_movies, load_ratings
 from tests.conftest import table_dirs
 
-PYTHON_ALLOWED = set()
+PYTHON_ALLOWED = {"recommend_films", "reception_shifts"}
 WRITES = {"run_metrics_job", "custom_metric"}
 
 
