@@ -1,6 +1,6 @@
 """Bring chats of different layouts into one training format, in Spark SQL alone.
 
-A record is JSON.  The paths of its nested fields, hashed, are its layout's
+A record is a variant or JSON.  The paths of its nested fields, hashed, are its layout's
 fingerprint; a declarative mapping per fingerprint turns it into canonical turns.
 Turns are then written with marks around them:
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ASSISTANT = "assistant"
 TURNS = "array<struct<role: string, text: string>>"
@@ -49,12 +50,15 @@ def fingerprint(record: str = "record") -> Column:
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Replace the JSON column ``record`` by ``layout`` and ``turns``.
+    """Replace the column ``record``, a variant or JSON, by ``layout`` and ``turns``.
 
     Null roles and texts become empty.  Invalid JSON and unknown layouts keep
-    their row and fingerprint with null turns, so that nothing is lost unseen.
+    their row and fingerprint with null turns, so that nothing is lost unseen.  Spark
+    parses no JSON with a text above 20 million characters; variants have no such limit.
     """
-    parsed = records.withColumn("record", F.try_parse_json("record")).withColumn("layout", fingerprint())
+    if isinstance(records.schema["record"].dataType, StringType):
+        records = records.withColumn("record", F.try_parse_json("record"))
+    parsed = records.withColumn("layout", fingerprint())
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in LAYOUTS.items():
         turns = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(mapping)).otherwise(turns)
@@ -70,7 +74,7 @@ def format_turns(turns: str = "turns") -> Column:
         heard = F.concat(F.lit("[INST]"), F.url_encode(turn.role), F.lit("\n"), text, F.lit("[/INST]"))
         return F.when(turn.role == ASSISTANT, F.concat(F.lit("<s>"), text, F.lit("</s>"))).otherwise(heard)
 
-    return F.concat_ws("", F.transform(turns, marked))
+    return F.when(F.col(turns).isNotNull(), F.concat_ws("", F.transform(turns, marked)))
 
 
 def read_turns(formatted: str) -> Column:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelscope.sources.tables import load_table
 from reelscope.workspace import written
@@ -78,16 +79,14 @@ def learn_profiles(
 ) -> dict[str, np.ndarray]:
     """The profile of every language in ``lang``, from its documents' whole texts.
 
-    At most ``sample`` documents per language are read, the same ones in every
-    run.  Rows without text, id or language are left out.
+    About ``sample`` documents per language are read, or all if there are fewer, the
+    same ones in every run.  Rows without text, id or language are left out.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     known = known.select("doc_id", "lang", "text")
-    draw = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
-    order = Window.partitionBy("lang").orderBy("draw")
-    drawn = known.select("lang", draw.alias("draw")).withColumn("place", F.row_number().over(order))
-    # One row per language tells which texts to read, so no text is shuffled.
-    last = drawn.where(F.col("place") <= sample).groupBy("lang").agg(F.max("draw").alias("last"))
+    # A threshold on the hash of the ids chooses them, so no language is ever sorted.
+    held = known.groupBy("lang").agg(F.count("*").alias("held"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("held") < sample
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +100,7 @@ def learn_profiles(
                     names=["lang", "gram", "held"],
                 )
 
-    texts = known.join(written(last, "language-samples"), "lang").where(draw <= F.col("last"))
+    texts = known.join(written(held, "language-sizes"), "lang").where(chosen)
     grams = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, held long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("held").alias("held"))
     best = Window.partitionBy("lang").orderBy(F.desc("held"), "gram")
@@ -112,6 +111,13 @@ def learn_profiles(
     return {lang: np.array(grams, np.int64).view(np.uint64) for lang, grams in profiles.items()}
 
 
+def with_fields(docs: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """``docs`` with the fields of ``struct``; columns of the same ``names`` are replaced."""
+    kept = [c for c in docs.columns if c not in names]
+    found = "_".join(["found", *docs.columns])
+    return docs.withColumn(found, struct).select(*(F.col(f"`{c}`") for c in kept), *(F.col(f"`{found}`")[n].alias(n) for n in names))
+
+
 def add_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE) -> DataFrame:
     """``docs`` with lang_pred and score, from the whole text alone.
 
@@ -138,14 +144,13 @@ def add_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int =
         best = int(cost.argmin())
         return names[best], float(1 - min(cost[best] / size, 1))
 
-    @F.pandas_udf("lang string, score double")
-    def language(texts):
-        import pandas as pd
-
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf(StructType().add("lang_pred", "string").add("score", "double"))
+    def language(texts: pa.Array) -> pa.Array:
+        found = [nearest(t.as_py()) for t in texts]
+        columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("found", language("text"))
-    return found.withColumns({"lang_pred": F.col("found.lang"), "score": F.col("found.score")}).drop("found")
+    return with_fields(docs, language("text"), "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,13 +161,12 @@ def fillers(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0, size: Column | None = None) -> DataFrame:
-    """``docs`` with the columns source_size, target and copies of the plan.
+    """``docs`` as the column ``doc``, with source_size, target and copies of the plan.
 
     ``size`` is the size of a document, by default the column of that name; it is
     computed only where the plan depends on it.  The plan has one row per source and is
     joined by Spark's measured size.
     """
-    names = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
     rows = docs.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
     rank = rank_of(draw(seed), "p.odds", "d.doc_id")
     later = F.filter("p.steps", lambda s: (s["step"] > 0) & (s["end"].isNull() | (rank < s["end"])))
@@ -177,15 +176,15 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0, size: Column |
     chosen = chosen.when(F.array_contains("p.fit", F.col("d.doc_id")), F.lit(True)).when(most.isNull(), F.lit(False))
     chosen = chosen.otherwise((F.col("d.size") if size is None else size) <= most)
     rows = rows.withColumn("chosen", chosen.cast("int"))
-    return rows.select(*(F.col(f"d.`{c}`") for c in names), "p.source_size", "p.target", (F.col("p.certain") + F.col("chosen")).alias("copies"))
+    doc = F.struct(*(F.col(f"d.`{c}`") for c in docs.columns)).alias("doc")
+    return rows.select(doc, "p.source_size", "p.target", (F.col("p.certain") + F.col("chosen")).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
     plan = mixing_plan(document_sizes(docs), weights, seed=seed)
     taken = with_copies(docs, plan, seed, word_count("d.text")).where("copies > 0")
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return taken.withColumn("copy", copy).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -197,5 +196,5 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's target."""
     sizes = document_sizes(load_table(spark, folder, "documents"))
     mixed = with_copies(sizes, mixing_plan(sizes))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
+    taken = (F.col("copies") * F.col("doc.size")).alias("taken")
+    return mixed.select("doc.doc_id", "doc.source", "doc.size", "source_size", "target", "copies", taken)

@@ -24,9 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.components import connected_components
 from reelscope.llm.shingles import shared, shingle_set
 from reelscope.llm.vector_graph import connected_roots
+from reelscope.operators.components import connected_components
 from reelscope.sources.tables import load_table
 from reelscope.workspace import written
 
@@ -51,7 +51,7 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                lows.append(found[:SKETCH].view(np.int64))
+                lows.append(found[:SKETCH].view(np.int64).copy())
             bounds = np.cumsum([0] + [len(x) for x in lows])
             values = pa.array(np.concatenate(lows) if lows else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -154,7 +154,10 @@ def block_links(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         ids = table["a"].to_numpy()
         sets = [shingle_set(t.as_py(), words) for t in table["text"]]
         counts, sizes = common_counts(sets), np.array([len(s) for s in sets])
-        close = 100 * counts >= PERCENT * (sizes[:, None] + sizes[None, :] - counts)
+        close = np.empty(counts.shape, bool)
+        for row, held in enumerate(counts):
+            close[row] = (100 + PERCENT) * held.astype(float) >= PERCENT * (sizes[row] + sizes)
+        del counts, sets
         return pa.table({"a": ids, "b": ids[connected_roots(close)]})
 
     cells = cells.join(texts, "a").groupBy("value", "low", "high")

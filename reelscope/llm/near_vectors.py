@@ -17,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from reelscope.llm.components import connected_components
 from reelscope.llm.vector_graph import VectorGraph, connected_roots, range_links
+from reelscope.operators.components import connected_components
 from reelscope.sources.tables import load_table
 from reelscope.workspace import written
 
@@ -177,15 +178,18 @@ def sharded(nodes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``nodes`` in their cells, one or more for every shard they are in."""
     divisions = label_divisions(nodes, least)
 
-    @F.pandas_udf("array<int>")
-    def nearest(labels, embeddings):
-        import pandas as pd
-
-        found = []
-        for label, embedding in zip(labels, embeddings):
-            held = divisions.get((label, len(embedding)))
-            found.append([0] if held is None else homes(held, embedding[None, :]).ravel().tolist())
-        return pd.Series(found)
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def nearest(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+        rows: dict[tuple, list] = {}
+        for row, kind in enumerate(zip(labels.to_pylist(), pyarrow.compute.list_value_length(embeddings).to_pylist())):
+            rows.setdefault(kind, []).append(row)
+        found = [[0]] * len(labels)
+        for kind, own in rows.items():
+            if kind in divisions:
+                vectors = np.array(embeddings.take(pa.array(own)).to_pylist(), float)
+                for row, shards in zip(own, homes(divisions[kind], vectors).reshape(len(own), -1).tolist()):
+                    found[row] = shards
+        return pa.array(found, pa.list_(pa.int32()))
 
     placed = nodes.withColumn("shards", nearest("label", "embedding"))
     placed = written(placed.withColumn("shard", F.explode("shards")), "sharded-vectors")

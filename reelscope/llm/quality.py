@@ -9,15 +9,18 @@ into one Spark column expression.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelscope.llm.languages import held_out
+from reelscope.llm.languages import held_out, with_fields
 from reelscope.sources.tables import load_table
 from reelscope.workspace import written
 
@@ -56,14 +59,14 @@ def text_statistics(text: str | None) -> tuple[float, ...]:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with one column per statistic; columns of those names are replaced."""
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
-    def statistics(texts):
-        import pandas as pd
+    schema = reduce(lambda schema, name: schema.add(name, "double"), STATISTICS, StructType())
 
-        return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS))
+    @F.arrow_udf(schema)
+    def statistics(texts: pa.Array) -> pa.Array:
+        found = np.array([text_statistics(t.as_py()) for t in texts]).reshape(-1, len(STATISTICS))
+        return pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], names=list(STATISTICS))
 
-    found = docs.drop(*STATISTICS).withColumn("found", statistics("text"))
-    return found.select(*(F.col(f"`{c}`") for c in found.columns if c != "found"), "found.*")
+    return with_fields(docs, statistics("text"), *STATISTICS)
 
 
 def tree_rules(tree: str) -> list[Rule]:

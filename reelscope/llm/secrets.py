@@ -20,6 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelscope.sources.tables import load_table
 
@@ -149,9 +150,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             at = max(at, end)
         return "".join([*parts, text[at:]]) if parts else text
 
-    @F.pandas_udf("string")
-    def clean(texts):
-        return texts.map(redacted, na_action="ignore")
+    @F.arrow_udf(StringType())
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([redacted(t.as_py()) for t in texts], pa.string())
 
     return docs.withColumn("text", clean("text"))
 

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelscope.llm import chats, near_vectors
 
@@ -73,3 +74,18 @@ def test_every_layout_survives_the_format(spark):
     assert [tuple(t) for t in got[0].back] == [("user", tricky), ("tool/é\n", ""), ("assistant", tricky)]
     assert [t.role for t in got[3].back] == ["system", "user", "assistant"]
     assert all(got[i].turns is None for i in (4, 9, 10))
+
+
+def test_a_chat_longer_than_json_allows_comes_back_whole(spark):
+    # A made-up chat of 25 million characters, given as a variant.
+    text = F.repeat(F.lit("word "), F.lit(5_000_000))
+    record = F.to_variant_object(F.struct(text.alias("prompt"), F.lit("ok").alias("response")))
+    turns = chats.canonical_turns(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record")))
+    found = chats.describe_chats(turns.select("conv_id", chats.format_turns().alias("formatted"))).first()
+    assert found.n_turns == 2 and found.formatted_chars == 25_000_000 + len("[INST]user\n[/INST]<s>ok</s>")
+
+
+def test_unmapped_records_have_no_text(spark):
+    rows = [(1, "{broken"), (2, '{"unknown": 1}'), (3, None)]
+    turns = chats.canonical_turns(spark.createDataFrame(rows, "conv_id long, record string"))
+    assert [r[0] for r in turns.select(chats.format_turns()).collect()] == [None] * 3
