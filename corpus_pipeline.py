@@ -16,26 +16,36 @@ from reelscope.llm.mixing import mix_documents
 from reelscope.llm.near_duplicates import near_duplicates
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.secrets import redact_secrets
-from reelscope.workspace import written
 from reelscope.llm.tokens import tokenizer_path
+from reelscope.operators.ordering import tag_order
 from reelscope.sources.tables import load_table
+from reelscope.workspace import written
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Texts further than this from every profile are in none of its languages.
 LEAST_LANGUAGE_SCORE = 0.2
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents in a known language and set ``lang`` to it."""
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, tables: str, least_score: float = LEAST_LANGUAGE_SCORE
+) -> DataFrame:
+    """Keep documents in a known language and set ``lang`` to it.
+
+    Texts that score below ``least_score`` are too far from every language's profile.
+    """
     found = add_languages(docs.select(*COLUMNS), learn_profiles(docs))
-    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the first document of each near-duplicate group, also where ids repeat.
+
+    Documents are told apart by their place in a written copy, not by their id.
+    """
+    rows = written(tag_order(docs.select(*COLUMNS), "place"), "placed-documents")
+    groups = near_duplicates(rows.select(F.col("place").alias("doc_id"), "text"))
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("place"))
+    return rows.join(dropped, "place", "left_anti").select(*COLUMNS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
