@@ -23,6 +23,7 @@ PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 3000
 UNKNOWN = "und"
 FOLDS = 5
+TEXTS_AT_ONCE = 100
 # n-grams pack three letter codes of 16 bits; 0 marks a word boundary.
 _BITS = 16
 _LETTERS: np.ndarray | None = None
@@ -89,12 +90,12 @@ def learn_profiles(
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("held") < sample
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [ngram_counts(t.as_py()) for t in batch.column(1)]
+        for some in (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
+            found = [ngram_counts(t.as_py()) for t in some.column(1)]
             lengths = [len(g) for g, _ in found]
             if sum(lengths):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), lengths))),
+                    [some.column(0).take(pa.array(np.repeat(np.arange(len(found)), lengths))),
                      pa.array(np.concatenate([g for g, _ in found]).view(np.int64)),
                      pa.array(np.concatenate([c for _, c in found]))],
                     names=["lang", "gram", "held"],
