@@ -8,6 +8,9 @@ result to the shared checkpoint folder, so a failure repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,25 @@ from reelscope.workspace import written
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_LANGUAGE_SCORE = 0.2
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """Let a stage hand whole texts to Python ``BATCH_ROWS`` at a time.
+
+    Spark's usual 10,000 rows take some 100 MB more in each Python worker, which keeps
+    them for the next stage.  The setting stays with the session, as stages are lazy.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str, **options) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, tables, **options)
+
+    return run_stage
 
 
+@in_small_batches
 def identify_languages(
     spark: SparkSession, docs: DataFrame, tables: str, least_score: float = LEAST_LANGUAGE_SCORE
 ) -> DataFrame:
@@ -37,6 +57,7 @@ def identify_languages(
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each near-duplicate group, also where ids repeat.
 
@@ -48,17 +69,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return rows.join(dropped, "place", "left_anti").select(*COLUMNS)
 
 
+@in_small_batches
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     clean = redact_secrets(docs.select(*COLUMNS))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     return mix_documents(docs.select(*COLUMNS))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode the documents and pack them into sequences."""
     return pack_documents(docs, tokenizer_path())
