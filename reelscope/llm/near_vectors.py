@@ -1,13 +1,14 @@
 """Near-duplicate vectors by range search on a graph built from overlapping shards.
 
-Equal vectors are one node.  The nodes of a label go to the shards of their two
-nearest centres.  Linked nodes may have no shard in common, so a large label is
-divided again by other centres until a sample, compared with the whole label, meets
-nearly all of its links in some shard; a label that more divisions do not help stays
-whole.  Every shard builds a pruned neighbour graph, the lists a node got in
-different shards are united, and each shard then searches the united graph for every
-node, from its medoid.  A shard that grew too large, as around a very common
-vector, is divided into blocks, and every two blocks meet in a task of their own.
+Equal vectors are one node.  The nodes of a label go to the shard of their nearest
+centre, and those close to the border of the next shard to that one too.  Linked nodes
+may still have no shard in common, so the label is divided again by other centres until
+a sample, compared with the whole label, meets nearly all of its links in some shard; a
+label that more divisions do not help stays whole.  Every shard builds a pruned
+neighbour graph, the lists a node got in different shards are united, and each shard
+then searches the united graph for every node, from its medoid.  A shard that grew too
+large, as around a very common vector, is divided into blocks, and every two blocks meet
+in a task of their own.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from reelscope.workspace import written
 
 LEAST_COSINE = 0.93
 SHARD_ROWS = 2000
+SHARED_ROWS = 0.5
 MOST_CENTRES = 20_000
 MOST_DIVISIONS = 6
 LEAST_SHARED = 0.97
@@ -77,10 +79,27 @@ def random_vectors(nodes: DataFrame, kinds: DataFrame, wanted: str = "shards") -
     return {kind: unit_rows(table["embedding"].take(pa.array(own))) for kind, own in found.items()}
 
 
-def homes(divisions: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
-    """The shards of every vector, two in each division: vectors x divisions x 2."""
-    nearest = [np.sort(np.argsort(-(vectors @ centres.T), axis=1)[:, :2], axis=1) for centres in divisions]
-    return np.stack(nearest, axis=1) + 2 * MOST_CENTRES * np.arange(len(divisions))[:, None]
+def border_width(least: float, width: int) -> float:
+    """How close to the next shard a vector must be to go there too.
+
+    A link of cosine ``least`` in a random direction seldom crosses a strip twice as wide.
+    """
+    return 1.25 * np.sqrt(max(2 - 2 * least, 0) / width)
+
+
+def homes(divisions: list[np.ndarray], vectors: np.ndarray, least: float) -> np.ndarray:
+    """The shards of every unit vector: vectors x divisions x 2.
+
+    A vector in one shard of a division has it twice.
+    """
+    found, rows = [], np.arange(len(vectors))
+    for number, centres in enumerate(divisions):
+        near = vectors @ centres.T
+        one, two = np.argsort(-near, axis=1)[:, :2].T
+        strip = border_width(least, vectors.shape[1]) * np.linalg.norm(centres[one] - centres[two], axis=1)
+        two = np.where(near[rows, one] - near[rows, two] <= strip, two, one)
+        found.append(np.sort(np.stack([one, two], axis=1), axis=1) + 2 * MOST_CENTRES * number)
+    return np.stack(found, axis=1)
 
 
 def first_shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -101,7 +120,7 @@ def stand_in_shares(divisions: list[np.ndarray], sample: np.ndarray, least: floa
     aside -= np.einsum("nd,nd->n", aside, one)[:, None] * one
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     turned = least * one + np.sqrt(max(1 - least**2, 0)) * aside
-    first = first_shared(homes(divisions, one), homes(divisions, turned))
+    first = first_shared(homes(divisions, one, least), homes(divisions, turned, least))
     return np.bincount(first, minlength=len(divisions) + 1).cumsum()[:-1] / len(one)
 
 
@@ -124,11 +143,11 @@ def link_shares(
             for number, kind in enumerate(kinds):
                 if kind not in rows:
                     continue
-                vectors, own = unit_rows(batch["embedding"].take(pa.array(rows[kind]))), homes(divisions[kind], samples[kind])
+                vectors, own = unit_rows(batch["embedding"].take(pa.array(rows[kind]))), homes(divisions[kind], samples[kind], least)
                 near = vectors @ samples[kind].T
                 linked = (near >= least) & (near < 1 - 1e-12)
                 some = linked.any(axis=1)
-                placed, linked = homes(divisions[kind], vectors[some]), linked[some]
+                placed, linked = homes(divisions[kind], vectors[some], least), linked[some]
                 for i in np.flatnonzero(linked.any(axis=0)):
                     counts = np.bincount(first_shared(placed[linked[:, i]], own[i]))
                     found += [(number, i, first, count) for first, count in enumerate(counts) if count]
@@ -153,20 +172,18 @@ def label_divisions(nodes: DataFrame, least: float) -> dict[tuple, list[np.ndarr
     Labels that stay whole are left out.  The vectors that reach the driver are at most
     about ``MOST_CENTRES`` for each division and as many again for the samples.
     """
-    # Two choices among up to three centres always overlap.
-    kinds = label_kinds(nodes)
+    # Vectors near borders are in two shards, so there are more shards of the same size.
+    kinds = label_kinds(nodes).withColumn("shards", F.ceil(F.col("shards") * (1 + SHARED_ROWS)))
     sampled = f"least({SAMPLED}, {MOST_DIVISIONS} * shards)"
-    held = random_vectors(nodes, kinds, f"IF(shards > 3, {MOST_DIVISIONS} * shards + {sampled}, shards)")
+    held = random_vectors(nodes, kinds, f"{MOST_DIVISIONS} * shards + {sampled}")
     shards = {(row.label, row.width): row.shards for row in kinds.collect()}
     divisions, samples = {}, {}
     for kind, vectors in held.items():
         count = shards[kind]
-        if count > 3:
-            most = min(MOST_DIVISIONS, (len(vectors) - 1) // count)
+        most = min(MOST_DIVISIONS, (len(vectors) - 1) // count)
+        if most:
             divisions[kind] = [vectors[i * count : (i + 1) * count] for i in range(most)]
             samples[kind] = vectors[most * count :]
-        elif len(vectors) > 1:
-            divisions[kind] = [vectors]
     for kind, shares in (link_shares(nodes, divisions, samples, least) if samples else {}).items():
         shares = np.minimum(shares, stand_in_shares(divisions[kind], samples[kind], least))
         enough = np.flatnonzero(shares >= LEAST_SHARED)
@@ -186,9 +203,9 @@ def sharded(nodes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         found = [[0]] * len(labels)
         for kind, own in rows.items():
             if kind in divisions:
-                vectors = np.array(embeddings.take(pa.array(own)).to_pylist(), float)
-                for row, shards in zip(own, homes(divisions[kind], vectors).reshape(len(own), -1).tolist()):
-                    found[row] = shards
+                vectors = unit_rows(embeddings.take(pa.array(own)))
+                for row, shards in zip(own, homes(divisions[kind], vectors, least).reshape(len(own), -1).tolist()):
+                    found[row] = sorted(set(shards))
         return pa.array(found, pa.list_(pa.int32()))
 
     placed = nodes.withColumn("shards", nearest("label", "embedding"))
