@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import (
-    approx, catalogue, current, films, genres, history, quality, recommend, rings, taste, users,
+    approx, benchmark, catalogue, current, films, genres, history, quality, recommend, rings, segments, taste, users,
 )
 from reelscope.plans.metrics import Metric, run_metrics
 from reelscope.sources.tables import load_lines, load_movies, load_ratings
@@ -87,6 +87,15 @@ def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_ratings(ratings, movies, *paths)
 
 
+def rating_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmark.rating_benchmark(current_ratings(spark, tables_dir), run_folder(spark, "rating-benchmark"))
+
+
+def audience_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ratings, movies = current_ratings(spark, tables_dir), load_movies(spark, tables_dir)
+    return segments.audience_segments(ratings, movies, run_folder(spark, "audience-segments"))
+
+
 def merged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.merged_catalogue(load_movies(spark, tables_dir), run_folder(spark, "merged-catalogue"))
 

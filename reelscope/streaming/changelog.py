@@ -60,6 +60,25 @@ def committed_attempts(
     return found
 
 
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Last batch id and folder of the newest snapshot; -1 and None without one."""
+    return max(committed_attempts(spark, path, kind=SNAPSHOT).items(), default=(-1, None))
+
+
+def batches_after(spark: SparkSession, path: str, snapshot: int) -> dict[int, str]:
+    """Committed batches after a snapshot (-1: all).
+
+    Batch ids follow each other without gaps, so folders of batches up to the snapshot are
+    never listed, however long the stream has run.
+    """
+    if snapshot < 0:
+        return committed_attempts(spark, path)
+    found: dict[int, str] = {}
+    while new := committed_attempts(spark, path, str(snapshot + len(found) + 1)):
+        found |= new
+    return found
+
+
 def write_batch(
     batch: DataFrame,
     batch_id: int,
@@ -80,12 +99,10 @@ def write_batch(
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
     """Write the current table as a snapshot up to the last committed batch."""
-    batches = committed_attempts(spark, path)
+    batches = batches_after(spark, path, newest_snapshot(spark, path)[0])
     if not batches:
         return
     last = max(batches)
-    if committed_attempts(spark, path, str(last), SNAPSHOT):
-        return
     table = current(spark, path, keys)
     table.write.parquet(f"{path}/{SNAPSHOT}={last}/{ATTEMPT}={uuid.uuid4().hex}")
 
@@ -125,15 +142,14 @@ def current(
 
     Before the first batch is committed, an empty table with ``schema``.
     """
-    snapshots = committed_attempts(spark, path, kind=SNAPSHOT)
-    base_id = max(snapshots) if snapshots else -1
-    folders = [f for b, f in sorted(committed_attempts(spark, path).items()) if b > base_id]
+    base_id, snapshot = newest_snapshot(spark, path)
+    folders = [folder for _, folder in sorted(batches_after(spark, path, base_id).items())]
     parts = []
     if folders:
         log = spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
         parts.append(log.withColumn(BATCH, F.col(BATCH).cast("bigint")))
-    if snapshots:
-        base = spark.read.parquet(snapshots[base_id])
+    if snapshot:
+        base = spark.read.parquet(snapshot)
         parts.append(base.withColumn(BATCH, F.lit(base_id).cast("bigint")))
     if not parts:
         if schema is None:
