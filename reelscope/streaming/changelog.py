@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +107,14 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
     table.write.parquet(f"{path}/{SNAPSHOT}={last}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
+def compact_totals(spark: SparkSession, path: str, keys: Sequence[str], value: str) -> None:
+    """Write a snapshot of a changelog whose batches hold numbers to add up per key."""
+    batches = batches_after(spark, path, newest_snapshot(spark, path)[0])
+    if batches:
+        totals = logged_rows(spark, path).groupBy(*keys).agg(F.sum(value).alias(value))
+        totals.write.parquet(f"{path}/{SNAPSHOT}={max(batches)}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
 def start_changelog(
     aggregate: DataFrame,
     keys: Sequence[str],
@@ -115,9 +123,13 @@ def start_changelog(
     query_name: str | None = None,
     trigger: dict | None = None,
     compact_every: int | None = 50,
+    write: Callable[..., None] = write_batch,
 ) -> StreamingQuery:
     """Run a streaming aggregation grouped by ``keys``, writing changed keys
-    per batch under ``path`` and a snapshot every ``compact_every`` batches."""
+    per batch under ``path`` and a snapshot every ``compact_every`` batches.
+
+    ``write`` may derive the changed keys from the rows of a batch; it takes the
+    arguments of ``write_batch``."""
     if not isinstance(path, str) or not isinstance(checkpoint, str):
         raise TypeError("path and checkpoint must be folder paths")
     keys = list(keys)
@@ -125,7 +137,7 @@ def start_changelog(
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(
-            lambda batch, batch_id: write_batch(batch, batch_id, path, keys, compact_every)
+            lambda batch, batch_id: write(batch, batch_id, path, keys, compact_every)
         )
     )
     if query_name:
@@ -135,13 +147,8 @@ def start_changelog(
     return writer.start()
 
 
-def current(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None
-) -> DataFrame:
-    """The latest row of every key in the changelog at ``path``.
-
-    Before the first batch is committed, an empty table with ``schema``.
-    """
+def logged_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest snapshot and all later batches, with their ``batch`` id; None without any."""
     base_id, snapshot = newest_snapshot(spark, path)
     folders = [folder for _, folder in sorted(batches_after(spark, path, base_id).items())]
     parts = []
@@ -152,13 +159,25 @@ def current(
         base = spark.read.parquet(snapshot)
         parts.append(base.withColumn(BATCH, F.lit(base_id).cast("bigint")))
     if not parts:
-        if schema is None:
-            raise FileNotFoundError(f"no committed changelog batch at {path}")
-        return spark.createDataFrame([], schema)
+        return None
     log = parts[0]
     for part in parts[1:]:
         log = log.unionByName(part)
+    return log
+
+
+def current(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The latest row of every key in the changelog at ``path``.
+
+    Before the first batch is committed, an empty table with ``schema``.
+    """
+    log = logged_rows(spark, path)
+    if log is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed changelog batch at {path}")
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-

@@ -41,6 +41,18 @@ def test_alarms_follow_late_rows_and_restarts(spark, tmp_path):
     assert sorted(rows(surges.current_surges(spark, path))) == expected(data + late)
 
 
+def test_counts_keep_one_row_per_film_and_day(spark, tmp_path):
+    # Made-up ratings: ten batches of one film on two days, with snapshots in between.
+    path = str(tmp_path / "alarms")
+    for batch in range(10):
+        data = spark.createDataFrame([(1, 5)] * 3 + [(1, 40 + batch % 2)], "movieId long, day long")
+        for _ in range(2):  # a replayed batch counts once
+            surges.write_surges(data, batch, path, surges.KEYS, 4, min_ratings=5, factor=5)
+    assert sorted(rows(surges.current_surges(spark, path))) == [(1, 5, 30, "0.000000"), (1, 40, 5, "0.000000"), (1, 41, 5, "0.178571")]
+    log = changelog.logged_rows(spark, f"{path}/counts")
+    assert log.where("batch = 7").count() == 3 and log.count() == 7
+
+
 def test_readers_list_only_batches_after_the_newest_snapshot(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "log")
     for batch in range(5):
