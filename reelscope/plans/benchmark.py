@@ -19,11 +19,11 @@ SPLITS = ("train", "validation", "test")
 def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
     """The largest set of rows in which every user and every film has ``min_links`` rows.
 
-    ``ratings`` holds a user and film once.  Only keys with too few rows are joined, from
-    written tables, so the rows of a very popular film can be split over tasks.
+    ``ratings`` is a written table that holds a user and film once; it isn't copied.  Only
+    keys with too few rows are joined, from written tables, so the rows of a very popular
+    film can be split over tasks.
     """
     while True:
-        ratings = written(ratings, "core-ratings")
         found = False
         left = ratings
         for key in ("userId", "movieId"):
@@ -32,7 +32,7 @@ def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
                 left, found = left.join(few, key, "left_anti"), True
         if not found:
             return ratings
-        ratings = left
+        ratings = written(left, "core-ratings")
 
 
 def time_with_share(ratings: DataFrame, percent: int) -> int | None:

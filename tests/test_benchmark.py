@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from reelscope.plans import benchmark
 from reelscope.plans.benchmark import rating_benchmark
 from tests.conftest import make_ratings, rows
 
@@ -43,3 +44,8 @@ def test_core_and_split_equal_brute_force(spark, tmp_path):
 
 def test_without_a_core_there_are_no_rows(spark, tmp_path):
     assert rating_benchmark(make_ratings(spark, [(1, 1, "4.0", 5)]), str(tmp_path / "out")).collect() == []
+
+
+def test_rows_that_all_stay_are_not_copied(spark):
+    ratings = make_ratings(spark, [(1, 1, "2.0", 10), (2, 1, "4.0", 20)])
+    assert benchmark.dense_core(ratings, 1) is ratings
