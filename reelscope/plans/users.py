@@ -24,6 +24,9 @@ from reelscope.operators.stats import (
 )
 from reelscope.workspace import written
 
+# Accounts with more rows are added up before their rows meet in one task.
+BUSY_ACCOUNT = 1_000_000
+
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per userId (NULL one group): rows, non-null scores and mean score."""
@@ -208,24 +211,31 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = 3600) -> DataFra
     userId is one user; rows without a time cannot be placed, so each user's
     untimed rows form one extra row with NULL session, start and end.
 
-    No two times within one bucket of ``gap_seconds`` can be separated by a
-    break, so rows are first aggregated per user and time bucket (combined
-    map-side).  Sessions are then numbered over those bucket rows, of which a
-    user has at most its time span divided by the gap however many ratings it
-    gives; a hot account never brings its rows into one task.
+    All rows of a user meet in one task.  No two times within one bucket of
+    ``gap_seconds`` can be separated by a break, so accounts with more than
+    ``BUSY_ACCOUNT`` rows are first added up per bucket, of which a user has at most
+    its time span divided by the gap however many ratings it gives; a hot account
+    never brings its rows into one task.
     """
     if gap_seconds < 1:
         raise ValueError("gap_seconds must be at least 1")
     gap = F.lit(gap_seconds)
     t = F.col("timestamp")
-    bucket = t - F.pmod(t, gap)
-    buckets = ratings.withColumn("bucket", bucket).groupBy("userId", "bucket").agg(
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.count(F.lit(1)).alias(ROWS),
-        F.count("rating").alias(SCORES),
-        F.sum("rating").alias(SCORE_SUM),
+    # Sums in hundredths are small whole numbers, which shuffle in few bytes.
+    rows = ratings.select(
+        "userId", (t - F.pmod(t, gap)).alias("bucket"), t.alias("first_time"), t.alias("last_time"), F.lit(1).cast("long").alias(ROWS),
+        F.col("rating").isNotNull().cast("long").alias(SCORES), (F.col("rating") * 100).cast("long").alias(SCORE_SUM),
     )
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(c).alias(c) for c in (ROWS, SCORES, SCORE_SUM)]
+        return rows.groupBy("userId", "bucket").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *totals)
+
+    busy = ratings.groupBy("userId").count().where(F.col("count") > BUSY_ACCOUNT).select(F.col("userId").alias("busy"))
+    busy = written(busy, "busy-accounts")
+    is_busy = F.col("userId").eqNullSafe(F.col("busy"))
+    rows = rows.join(busy, is_busy, "left_anti").union(by_bucket(rows.join(busy, is_busy, "left_semi")))
+    buckets = by_bucket(rows.repartition("userId"))
     in_time = Window.partitionBy("userId").orderBy(F.asc_nulls_last("bucket"))
     previous_end = F.col("previous_end")
     starts = F.when(previous_end.isNull() | (F.col("first_time") - previous_end > gap), 1).otherwise(0)
@@ -239,5 +249,5 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = 3600) -> DataFra
         F.max("last_time").alias("session_end"),
         F.sum(ROWS).alias(ROWS),
         F.sum(SCORES).alias(SCORES),
-        exact_mean(F.sum(SCORE_SUM), F.sum(SCORES)).alias("mean"),
+        exact_mean((F.sum(F.col(SCORE_SUM).cast("decimal(20,0)")) / 100).cast("decimal(20,2)"), F.sum(SCORES)).alias("mean"),
     )

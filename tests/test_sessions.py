@@ -89,3 +89,11 @@ def test_sessions_are_numbered_over_per_bucket_aggregates(spark):
     assert re.search(r"HashAggregate\(keys=\[userId#\d+L?, bucket#\d+L\], functions=\[partial_min", text)
     assert "Window" in text
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_only_busy_accounts_are_added_up_before_the_shuffle_by_user(spark, monkeypatch):
+    monkeypatch.setattr(users, "BUSY_ACCOUNT", 5)
+    found = users.user_rating_sessions(make_ratings(spark, EDGE_ROWS))
+    assert multiset(found) == multiset(walked_sessions(EDGE_ROWS, 3600))
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in text and "LeftSemi" in text
