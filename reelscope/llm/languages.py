@@ -151,7 +151,9 @@ def add_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int =
         columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
-    return with_fields(docs, language("text"), "lang_pred", "score")
+    # A deterministic function would run again for every filter on its result, in a second
+    # Python worker with its own memory.
+    return with_fields(docs, language.asNondeterministic()("text"), "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

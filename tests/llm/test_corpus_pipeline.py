@@ -65,3 +65,10 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
         found.append([sorted(map(tuple, s.collect())) for s in scores])
     assert found[0] == found[1]
     assert all(lang == ("en" if i % 2 else "de") for i, _, lang, _ in found[0][0])
+
+
+def test_a_language_is_found_once_however_its_result_is_filtered(spark):
+    rows = [(i, made_up("en" if i % 2 else "de", i), "en" if i % 2 else "de", "s", 1) for i in range(20)]
+    found = corpus_pipeline.identify_languages(spark, documents(spark, rows), "")
+    assert found.count() == 20
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
